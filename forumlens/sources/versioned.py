@@ -1,0 +1,75 @@
+"""Keyed tables that streaming jobs update batch by batch.
+
+Plain parquet has no MERGE, so a keyed table is kept as versions: batch
+``n`` writes the new rows of the keys it touched into ``<path>/version=n``.
+Reading the table takes, for every key, its row from the highest version.
+Writing a version overwrites exactly that folder, so a batch that is run
+again after a failure replaces its own output instead of adding to it; this
+is what makes ``foreachBatch`` sinks exactly-once.
+
+Reading never looks at the version being written, so a batch may read the
+table it updates.  ``compact`` folds all versions into one when the number
+of versions grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+VERSION = "version"
+
+
+class KeyedTable:
+    """A table of rows unique by ``keys``, stored as versions under ``path``."""
+
+    def __init__(self, path: str, keys: list[str], columns: list[str] | None = None):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.columns = columns
+
+    def _raw(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        try:
+            raw = spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return None
+        if below is not None:
+            raw = raw.where(F.col(VERSION) < below)
+        return raw
+
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        """Current rows: each key's row from its highest version below ``below``.
+
+        ``max_by`` aggregates map-side first, so a key written by many
+        versions costs one row per partition in the shuffle.
+        """
+        raw = self._raw(spark, below)
+        if raw is None:
+            return None
+        cols = [c for c in raw.columns if c != VERSION and c not in self.keys]
+        latest = raw.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(VERSION)).alias("_row")
+        )
+        out = latest.select(*self.keys, "_row.*")
+        if self.columns:
+            out = out.select(*self.columns)
+        return out
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write the rows of one batch as version ``version`` (idempotent)."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={int(version)}")
+
+    def current_for(self, batch: DataFrame, version: int) -> DataFrame | None:
+        """Stored rows (versions before ``version``) for the keys in ``batch``."""
+        stored = self.read(batch.sparkSession, below=version)
+        if stored is None:
+            return None
+        touched = batch.select(*self.keys).distinct()
+        return stored.join(touched, self.keys, "left_semi")
+
+    def compact(self, spark: SparkSession, version: int) -> None:
+        """Fold every version below ``version`` into version ``version``."""
+        current = self.read(spark, below=version)
+        if current is not None:
+            self.write_version(current, version)
