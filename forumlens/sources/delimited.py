@@ -35,7 +35,6 @@ def read_delimited(
         .option("header", False)
         .option("quote", _NO_QUOTE)
         .option("escape", _NO_QUOTE)
-        .option("comment", None)
         .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

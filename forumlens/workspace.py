@@ -9,6 +9,7 @@ the other executors and disappears with the machine.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,20 +18,23 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none; callers that run outside a cluster
-    (tests, local tries) set it when they build the session.
+    When the session names none and runs in local mode (one machine, so a
+    local folder is visible to every task), a new folder is made and set as
+    the session's checkpoint folder.  On a cluster an unset folder is an
+    error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: forumlens keeps checkpoints and "
-            "job tables in that shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: forumlens keeps checkpoints and "
+                "job tables in that shared folder"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
