@@ -77,7 +77,10 @@ def latest_user_profiles(users: DataFrame) -> DataFrame:
     rows = users.select(*PROFILE_COLUMNS).where(F.col("id").isNotNull())
     newest = F.struct(*[F.col(c) for c in _NEWER_FIRST])
     best = rows.groupBy("id").agg(F.max(newest).alias("_best"))
-    cand = rows.join(best, "id").where(
+    # Every row has a best snapshot, so the left join keeps exactly the inner
+    # rows; joining on ``id`` alone keeps both sides partitioned by id for the
+    # join and for the tie-break aggregation after it.
+    cand = rows.join(best, "id", "left").where(
         F.col("last_access_date").eqNullSafe(F.col("_best.last_access_date"))
         & F.col("reputation").eqNullSafe(F.col("_best.reputation"))
         & F.col("views").eqNullSafe(F.col("_best.views"))
