@@ -399,3 +399,8 @@ def comment_counts_per_post_stream(spark: SparkSession, base: str) -> DataFrame:
     root = run_path(spark, "comment_counts")
     sj.run_available(sj.start_comment_counts(_stream(spark, base, "post_comments"), f"{root}/table", f"{root}/cp"))
     return sj.read_comment_counts(spark, f"{root}/table")
+
+
+def question_top_terms_by_tag(spark: SparkSession, base: str) -> DataFrame:
+    """Per tag cell, the ten terms used by the largest share of its questions."""
+    return tf.tag_top_terms(_t(spark, base, "post_questions"))
