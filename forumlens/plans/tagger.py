@@ -118,27 +118,44 @@ def fit_tagger(
     works; its labels decode the forest's prediction.
     """
     words = list(english_stop_words() if stop_words is None else stop_words)
-    rows = train.select("post", "tags").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select("post", "tags")
+    # Every fitting pass, the forest's included, runs one task per partition:
+    # a small export that arrives as one file is spread over the cluster's
+    # cores first.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
         indexer = StringIndexer(inputCol="tags", outputCol="label", stringOrderType="frequencyDesc").fit(rows)
         labelled = indexer.transform(rows)
-        stages = [
-            HtmlToText(inputCol="post", outputCol="plain"),
-            RegexTokenizer(inputCol="plain", outputCol="words", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
-            StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=words, caseSensitive=False),
-            RankedVocabulary(inputCol="filtered", outputCol="counts", minDF=min_df, vocabSize=vocab_size),
-            IDF(inputCol="counts", outputCol="features"),
-            RandomForestClassifier(
-                labelCol="label",
-                featuresCol="features",
-                numTrees=num_trees,
-                maxDepth=max_depth,
-                seed=seed,
-            ),
-            IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels),
-        ]
-        return Pipeline(stages=stages).fit(labelled)
+        feature_model = Pipeline(
+            stages=[
+                HtmlToText(inputCol="post", outputCol="plain"),
+                RegexTokenizer(inputCol="plain", outputCol="words", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
+                StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=words, caseSensitive=False),
+                RankedVocabulary(inputCol="filtered", outputCol="counts", minDF=min_df, vocabSize=vocab_size),
+                IDF(inputCol="counts", outputCol="features"),
+            ]
+        ).fit(labelled)
+        # The forest makes several passes over its input; the feature vectors
+        # are kept rather than recomputed from the HTML on every pass.
+        features = feature_model.transform(labelled).select("features", "label").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        forest = RandomForestClassifier(
+            labelCol="label",
+            featuresCol="features",
+            numTrees=num_trees,
+            maxDepth=max_depth,
+            seed=seed,
+        ).fit(features)
+        decoder = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
+        return PipelineModel(stages=[*feature_model.stages, forest, decoder])
     finally:
+        if features is not None:
+            features.unpersist()
         rows.unpersist()
 
 
