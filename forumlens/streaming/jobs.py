@@ -143,7 +143,9 @@ def start_late_votes_watermark(
     """Per (post, UTC day) vote counts, emitted once the day closes.
 
     A day closes when the event-time watermark, the latest vote time seen
-    minus ``lateness``, passes its end; votes for a closed day are dropped.
+    minus ``lateness``, passes its end.  A vote older than the watermark is
+    dropped; as Spark does for chained stateful operators, a micro-batch
+    judges lateness by the watermark the previous batch ended with.
     Redelivered votes within the lateness bound count once.  State for a
     closed day is freed, so state stays bounded.
     """

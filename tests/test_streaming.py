@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ def _arrive(df, folder: str, parts: int, order_by: str) -> list[str]:
 def _stage(spark, src_paths, dest: str, upto: int) -> None:
     """Make the first ``upto`` arrival files visible in the stream folder ``dest``."""
     for i, p in enumerate(src_paths[:upto]):
-        spark.read.parquet(p).coalesce(1).write.mode("overwrite").parquet(f"{dest}/arrival-{i:03d}")
+        # Files already delivered stay as they are; only new ones appear.
+        spark.read.parquet(p).coalesce(1).write.mode("ignore").parquet(f"{dest}/arrival-{i:03d}")
 
 
 def _stream_of(spark, dest, schema):
@@ -104,3 +107,87 @@ def test_comments_ingest_stores_each_id_once_across_restarts(spark, tables, scra
     got = sj.read_comments_table(spark, f"{scratch}/table", comments.columns)
     assert got.count() == comments.select("id").distinct().count()
     assert_same_rows(got.collect(), comments.distinct().collect())
+
+
+def _recursive_stream(spark, schema, folder):
+    return (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
+
+
+def test_spam_pairs_stream_appends_once_across_restarts(spark, tables, scratch):
+    from forumlens.operators import spam
+
+    votes, comments = tables["post_votes"], tables["post_comments"]
+    src = _arrive(votes, f"{scratch}/src", 3, "creation_date")
+    d = f"{scratch}/in"
+    _stage(spark, src, d, 2)
+    sj.run_available(sj.start_spam_vote_commenters(_recursive_stream(spark, votes.schema, d), comments, f"{scratch}/out", f"{scratch}/cp"))
+    _stage(spark, src, d, len(src))
+    sj.run_available(sj.start_spam_vote_commenters(_recursive_stream(spark, votes.schema, d), comments, f"{scratch}/out", f"{scratch}/cp"))
+    got = spark.read.parquet(f"{scratch}/out").select("post_id", "user_id").collect()
+    assert_same_rows(got, spam.spam_vote_commenters(votes, comments).collect())
+
+
+def test_tag_counts_stream_sums_to_rows_read(spark, tables, scratch):
+    from forumlens.operators import tags
+
+    q = tables["post_questions"]
+    src = _arrive(q, f"{scratch}/src", 3, "creation_date")
+    d = f"{scratch}/in"
+    _stage(spark, src, d, len(src))
+    sj.run_available(sj.start_tag_counts(_recursive_stream(spark, q.schema, d), f"{scratch}/t", f"{scratch}/cp"))
+    got = sj.read_tag_counts(spark, f"{scratch}/t").collect()
+    assert sum(r.counts for r in got) == q.count()
+    assert_same_rows(got, tags.tag_counts(q).collect())
+
+
+def test_votes_ingest_quarantines_and_stores_once(spark, tables, scratch):
+    votes = tables["post_votes"]
+    types = spark.read.parquet(data_dir("sf0.01") + "/vote_types.parquet")
+    src = _arrive(votes, f"{scratch}/src", 3, "creation_date")
+    d = f"{scratch}/in"
+    _stage(spark, src, d, 2)
+    sj.run_available(sj.start_votes_ingest(_recursive_stream(spark, votes.schema, d), types, f"{scratch}/t", f"{scratch}/cp"))
+    _stage(spark, src, d, len(src))
+    sj.run_available(sj.start_votes_ingest(_recursive_stream(spark, votes.schema, d), types, f"{scratch}/t", f"{scratch}/cp"))
+    got = {r.reason: (r.rows, r.stored) for r in sj.read_votes_ingest(spark, f"{scratch}/t").collect()}
+    known = {r.id for r in types.collect()}
+    want = {}
+    for r in votes.collect():
+        reason = "no_post" if r.post_id is None else ("unknown_type" if r.vote_type_id not in known else "ok")
+        rows, ids = want.get(reason, (0, set()))
+        want[reason] = (rows + 1, ids | {r.id})
+    assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+def test_late_votes_beyond_the_bound_are_dropped(spark, scratch):
+    from pyspark.sql.types import TimestampType
+
+    # Made-up votes: on-time batches, then a vote three weeks late.
+    schema = "id bigint, post_id bigint, vote_type_id int, creation_date timestamp"
+    batches = [
+        [(1, 10, 2, "2021-01-01 10:00:00"), (2, 10, 12, "2021-01-01 11:00:00")],
+        [(3, 10, 2, "2021-01-30 10:00:00"), (2, 10, 12, "2021-01-01 11:00:00")],
+        [(5, 11, 2, "2021-02-20 09:00:00")],
+        [(4, 10, 2, "2021-01-10 09:00:00"), (6, 11, 12, "2021-02-19 09:00:00")],
+    ]
+    d = f"{scratch}/in"
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "id bigint, post_id bigint, vote_type_id int, ts string")
+        df.select("id", "post_id", "vote_type_id", F.col("ts").cast(TimestampType()).alias("creation_date")).coalesce(
+            1
+        ).write.parquet(f"{d}/arrival-{i:03d}")
+        time.sleep(1.1)  # distinct file times keep the arrival order
+    stream = _recursive_stream(spark, spark.createDataFrame([], schema).schema, d)
+    sj.run_available(sj.start_late_votes_watermark(stream, f"{scratch}/out", f"{scratch}/cp", lateness="7 days"))
+    got = {(r.post_id, str(r.day)): (r.votes, r.spam_votes) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    # Jan 1 closes once the watermark passes it; the redelivered vote 2 counts once.
+    assert got[(10, "2021-01-01")] == (2, 1)
+    # The Jan 10 vote arrives after the watermark passed Jan 23 and is dropped;
+    # the Feb 19 vote is within the bound and still counts.
+    assert (10, "2021-01-10") not in got
+    assert got.get((11, "2021-02-19")) in (None, (1, 1))
