@@ -54,6 +54,22 @@ def split_posts(posts: DataFrame, seed: int = SPLIT_SEED, train_buckets: int = T
     )
 
 
+def train_test_split(
+    df: DataFrame, train: float = 0.75, seed: int = SPLIT_SEED, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows about ``train`` : ``1 - train``.
+
+    With ``key``, the split is keyed (``keyed_bucket``): repeatable, the same
+    on any partitioning, and copies of a row land together.  Without it,
+    Spark's seeded ``randomSplit``, whose result depends on partitioning.
+    """
+    if key is None:
+        first, second = df.randomSplit([train, 1.0 - train], seed=seed)
+        return first, second
+    in_train = keyed_bucket(key, seed) < int(round(train * 100))
+    return df.where(in_train), df.where(~in_train)
+
+
 def tag_label_index(train: DataFrame) -> DataFrame:
     """Per training tag: train_rows and label_index (0.0 for the most frequent, ties by tag).
 

@@ -83,3 +83,25 @@ def test_saved_model_scores_untagged_posts(spark, fitted):
     assert len(scored) == untagged
     summary = dict(jobs.tagger_forest_model(spark, base).collect())
     assert summary["trees"] == "100" and summary["max_depth"] == "4"
+
+
+def test_train_test_split_is_disjoint_and_covers(spark):
+    posts = spark.read.parquet(data_dir("sf0.01") + "/tagged_posts.parquet")
+    for key in (None, "post_id"):
+        train, test = tg.train_test_split(posts, 0.75, 100, key)
+        a, b = train.count(), test.count()
+        assert a + b == posts.count()
+        assert 0.6 < a / (a + b) < 0.9
+    keyed_train, _ = tg.train_test_split(posts, 0.75, 100, "post_id")
+    split = tg.split_posts(posts).where("is_train")
+    assert sorted(r.post_id for r in keyed_train.where("tags IS NOT NULL").collect()) == sorted(
+        r.post_id for r in split.collect()
+    )
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from forumlens.__main__ import job_names, main
+
+    assert "acceptance_rate" in job_names()
+    assert main(["spam_posts_ranked", data_dir("sf0.001"), scratch + "/out"]) == 0
+    assert spark.read.parquet(scratch + "/out").count() == jobs.spam_posts_ranked(spark, data_dir("sf0.001")).count()
