@@ -8,8 +8,10 @@ again after a failure replaces its own output instead of adding to it; this
 is what makes ``foreachBatch`` sinks exactly-once.
 
 Reading never looks at the version being written, so a batch may read the
-table it updates.  ``compact`` folds all versions into one when the number
-of versions grows.
+table it updates.  Every ``snapshot_every`` batches the whole current table
+is written as that batch's version and marked in ``<path>/_snapshots``;
+reads start at the latest snapshot, so their cost stops growing with the
+number of batches.  Older versions are left in place.
 """
 
 from __future__ import annotations
@@ -19,21 +21,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
+SNAPSHOTS = "_snapshots"
 
 
 class KeyedTable:
     """A table of rows unique by ``keys``, stored as versions under ``path``."""
 
-    def __init__(self, path: str, keys: list[str], columns: list[str] | None = None):
+    def __init__(
+        self, path: str, keys: list[str], columns: list[str] | None = None, snapshot_every: int = 64
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.columns = columns
+        self.snapshot_every = snapshot_every
+
+    def _fs(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{SNAPSHOTS}")
+        return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def snapshots(self, spark: SparkSession) -> list[int]:
+        """Versions that hold the whole table, oldest first."""
+        folder, fs = self._fs(spark)
+        if not fs.exists(folder):
+            return []
+        return sorted(int(st.getPath().getName()) for st in fs.listStatus(folder))
 
     def _raw(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
         try:
             raw = spark.read.option("basePath", self.path).parquet(self.path)
         except AnalysisException:
             return None
+        start = [v for v in self.snapshots(spark) if below is None or v < below]
+        if start:
+            raw = raw.where(F.col(VERSION) >= start[-1])
         if below is not None:
             raw = raw.where(F.col(VERSION) < below)
         return raw
@@ -57,8 +78,24 @@ class KeyedTable:
         return out
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        """Write the rows of one batch as version ``version`` (idempotent)."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={int(version)}")
+        """Write the rows of one batch as version ``version`` (idempotent).
+
+        Every ``snapshot_every``-th version holds the whole table: the rows
+        stored before it, with ``df`` replacing the rows of its keys.
+        """
+        version = int(version)
+        if self.snapshot_every and version and version % self.snapshot_every == 0:
+            stored = self.read(df.sparkSession, below=version)
+            if stored is not None:
+                kept = stored.join(df.select(*self.keys).distinct(), self.keys, "left_anti")
+                df = kept.select(*df.columns).unionByName(df)
+            df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
+            folder, fs = self._fs(df.sparkSession)
+            jvm = df.sparkSession.sparkContext._jvm
+            fs.mkdirs(folder)
+            fs.create(jvm.org.apache.hadoop.fs.Path(folder, str(version)), True).close()
+            return
+        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
 
     def current_for(self, batch: DataFrame, version: int) -> DataFrame | None:
         """Stored rows (versions before ``version``) for the keys in ``batch``."""
@@ -68,8 +105,3 @@ class KeyedTable:
         touched = batch.select(*self.keys).distinct()
         return stored.join(touched, self.keys, "left_semi")
 
-    def compact(self, spark: SparkSession, version: int) -> None:
-        """Fold every version below ``version`` into version ``version``."""
-        current = self.read(spark, below=version)
-        if current is not None:
-            self.write_version(current, version)

@@ -117,3 +117,16 @@ def test_keyed_table_reads_latest_version_per_key(spark, scratch):
     t.write_version(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
     assert sorted(map(tuple, t.read(spark).collect())) == [(1, "a"), (2, "c")]
     assert sorted(map(tuple, t.read(spark, below=1).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_keyed_table_snapshots_keep_every_key(spark, scratch):
+    t = KeyedTable(scratch, ["k"], snapshot_every=2)
+    rows = {0: [(1, "a"), (2, "b")], 1: [(2, "c"), (3, "d")], 2: [(3, "e")], 3: [(4, "f")], 4: [(1, "g")]}
+    for version, batch in rows.items():
+        t.write_version(spark.createDataFrame(batch, "k int, v string"), version)
+    assert t.snapshots(spark) == [2, 4]
+    assert sorted(map(tuple, t.read(spark).collect())) == [(1, "g"), (2, "c"), (3, "e"), (4, "f")]
+    assert sorted(map(tuple, t.read(spark, below=4).collect())) == [(1, "a"), (2, "c"), (3, "e"), (4, "f")]
+    # Writing a snapshot version again (a replayed batch) gives the same table.
+    t.write_version(spark.createDataFrame(rows[4], "k int, v string"), 4)
+    assert sorted(map(tuple, t.read(spark).collect())) == [(1, "g"), (2, "c"), (3, "e"), (4, "f")]
