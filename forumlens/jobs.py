@@ -157,8 +157,7 @@ def spam_commenters_ranked(spark: SparkSession, base: str) -> DataFrame:
 
 def spam_commenter_profiles(spark: SparkSession, base: str) -> DataFrame:
     ranked = spam.spam_commenters_ranked(_t(spark, base, "post_votes"), _t(spark, base, "post_comments"))
-    profiles = us.latest_user_profiles(_t(spark, base, "site_users"))
-    return spam.spam_commenter_profiles(ranked, profiles)
+    return spam.spam_commenter_profiles(ranked, _t(spark, base, "site_users"))
 
 
 def spam_posts_ranked(spark: SparkSession, base: str) -> DataFrame:
@@ -336,7 +335,11 @@ def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
 def spam_vote_commenters_stream(spark: SparkSession, base: str) -> DataFrame:
     root = run_path(spark, "spam_stream")
     q = sj.start_spam_vote_commenters(
-        _stream(spark, base, "post_votes"), _t(spark, base, "post_comments"), f"{root}/out", f"{root}/checkpoint"
+        _stream(spark, base, "post_votes"),
+        _t(spark, base, "post_comments"),
+        f"{root}/out",
+        f"{root}/checkpoint",
+        index_path=f"{root}/comment_index",
     )
     sj.run_available(q)
     return spark.read.parquet(f"{root}/out").select("post_id", "user_id")

@@ -56,19 +56,29 @@ def _start(writer, checkpoint: str, available_now: bool, name: str | None):
 
 
 def start_spam_vote_commenters(
-    votes: DataFrame, comments: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+    votes: DataFrame,
+    comments: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    index_path: str | None = None,
 ) -> StreamingQuery:
     """Append (post_id, user_id) pair rows for arriving spam votes to a parquet folder.
 
-    Comments are the stored table, counted once per (comment id, user) and
-    joined to each micro-batch; the file sink's log makes appends
-    exactly-once across restarts.
+    Comments are the stored table, counted once per (comment id, user).
+    With ``index_path`` those counts are written once when the job starts,
+    so a micro-batch joins a stored index instead of aggregating every
+    comment again.  The file sink's log makes appends exactly-once across
+    restarts.
     """
     per_comment = (
         known_user_comments(comments)
         .groupBy(F.col("id").alias("post_id"), "user_id")
         .agg(F.count(F.lit(1)).alias("_comments"))
     )
+    if index_path:
+        per_comment.write.mode("overwrite").parquet(index_path)
+        per_comment = votes.sparkSession.read.parquet(index_path)
     spam = votes.where((F.col("vote_type_id") == SPAM_VOTE_TYPE) & F.col("post_id").isNotNull()).select("post_id")
     pairs = spam.join(per_comment, "post_id").select(
         "post_id", "user_id", F.col("_comments").alias("pairs")
