@@ -88,7 +88,7 @@ def acceptance_rate_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def acceptance_rate_sample(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the acceptance rate, as the original report prints."""
+    """Any ``n`` rows of the acceptance rate, in no particular order: a quick look at the report."""
     return ans.acceptance_rate(_t(spark, base, "post_answers"), _t(spark, base, "post_questions")).limit(n)
 
 

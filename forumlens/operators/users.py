@@ -2,8 +2,8 @@
 
 The user export holds profile snapshots: a user may appear again with a
 later ``last_access_date`` and higher figures, and some rows are exact
-repeats.  The raw rankings rank every row, as the site's original reports
-do; the ``*_distinct`` rankings rank each user once by the current profile.
+repeats.  The raw rankings rank every row, as the site's batch reports
+always have; the ``*_distinct`` rankings rank each user once by the current profile.
 """
 
 from __future__ import annotations

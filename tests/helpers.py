@@ -25,5 +25,5 @@ def assert_same_rows(spark_rows, other_rows) -> None:
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
         raise AssertionError(
-            f"rows differ: {sum(a.values())} vs {sum(b.values())}; only ours {only_a}; only reference {only_b}"
+            f"rows differ: {sum(a.values())} vs {sum(b.values())}; only ours {only_a}; only expected {only_b}"
         )

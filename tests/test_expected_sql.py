@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same rows as DuckDB runs for it."""
+"""Every job whose result is stated as SQL returns the rows DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 import forumlens.jobs as jobs
-from forumlens.operators.sql import reference_names, reference_sql
+from forumlens.operators.sql import expected_names, expected_sql
 from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows
 
@@ -18,11 +18,11 @@ def ducks():
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, ducks, name, scale):
+@pytest.mark.parametrize("name", expected_names())
+def test_job_matches_expected_sql(spark, ducks, name, scale):
     base = data_dir(scale)
     ours = getattr(jobs, name)(spark, base).collect()
-    expected = ducks[scale].execute(reference_sql(name)).fetchall()
+    expected = ducks[scale].execute(expected_sql(name)).fetchall()
     assert_same_rows(ours, expected)
 
 
