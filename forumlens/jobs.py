@@ -407,3 +407,13 @@ def comment_counts_per_post_stream(spark: SparkSession, base: str) -> DataFrame:
 def question_top_terms_by_tag(spark: SparkSession, base: str) -> DataFrame:
     """Per tag cell, the ten terms used by the largest share of its questions."""
     return tf.tag_top_terms(_t(spark, base, "post_questions"))
+
+
+def answer_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from each answered question to its first and to its accepted answer."""
+    return ans.answer_latency(_t(spark, base, "post_answers"), _t(spark, base, "post_questions"))
+
+
+def user_reputation_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Users, answers and accepted answers per power-of-ten reputation band."""
+    return activity.user_reputation_bands(user_activity_summary(spark, base))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.operators.answers import owner_answer_stats
@@ -37,3 +37,29 @@ def user_activity_summary(
             F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"),
         )
     )
+
+
+def reputation_band(col: str = "reputation"):
+    """Lower bound of a reputation's power-of-ten band: 1, 10, 100...; 0 below 1; NULL when unknown."""
+    rep = F.col(col)
+    digits = F.length(rep.cast("string"))
+    return F.when(rep >= 1, F.pow(F.lit(10), digits - 1).cast("bigint")).when(rep.isNotNull(), F.lit(0).cast("bigint"))
+
+
+def user_reputation_bands(summary: DataFrame) -> DataFrame:
+    """Users per reputation band with their answers, accepted answers and share of all answers.
+
+    ``summary`` is ``user_activity_summary``.  Columns: reputation_band
+    (NULL for unknown reputation), users, answers, accepted_answers and
+    answer_share (the band's answers over all users' answers; NULL when no
+    user answered).  The share window runs over one row per band.
+    """
+    bands = summary.groupBy(reputation_band().alias("reputation_band")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("answers").cast("bigint").alias("answers"),
+        F.sum("accepted_answers").cast("bigint").alias("accepted_answers"),
+    )
+    everyone = Window.partitionBy()
+    return bands.withColumn(
+        "answer_share", F.try_divide(F.col("answers").cast("double"), F.sum("answers").over(everyone).cast("double"))
+    ).orderBy(F.col("reputation_band").asc_nulls_last())

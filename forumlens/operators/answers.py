@@ -225,3 +225,46 @@ def orphan_accepted_answers(answers: DataFrame, questions: DataFrame) -> DataFra
     return accepted.join(known, "accepted_answer_id", "left_anti").select(
         "question_id", "accepted_answer_id"
     )
+
+
+def answer_latency(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """How fast questions get answers.
+
+    One row per question id with at least one answer in the export:
+    question_id, answers (distinct answer ids), first_answer_hours (hours
+    from the question to its earliest answer) and accepted_answer_hours
+    (hours to the accepted answer; NULL when none is accepted or the
+    accepted answer is missing from the export).  Times are exact to the
+    microsecond.
+    """
+    micros_per_hour = 3_600_000_000.0
+    q = (
+        questions.select(
+            F.col("id").alias("question_id"),
+            "accepted_answer_id",
+            F.unix_micros("creation_date").alias("_q_us"),
+        )
+        .where(F.col("question_id").isNotNull())
+        .dropDuplicates(["question_id"])
+    )
+    resolved = answers.select(
+        parent_question_id("parent_id").alias("question_id"), "id", F.unix_micros("creation_date").alias("_a_us")
+    ).where(F.col("question_id").isNotNull())
+    first = resolved.groupBy("question_id").agg(
+        F.min("_a_us").alias("_first_us"), F.count_distinct("id").alias("answers")
+    )
+    created = (
+        answers.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("accepted_answer_id"))
+        .agg(F.min(F.unix_micros("creation_date")).alias("_acc_us"))
+    )
+    return (
+        q.join(first, "question_id")
+        .join(created, "accepted_answer_id", "left")
+        .select(
+            "question_id",
+            "answers",
+            ((F.col("_first_us") - F.col("_q_us")) / micros_per_hour).alias("first_answer_hours"),
+            ((F.col("_acc_us") - F.col("_q_us")) / micros_per_hour).alias("accepted_answer_hours"),
+        )
+    )
