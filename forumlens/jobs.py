@@ -18,6 +18,7 @@ from forumlens.operators import activity, answers as ans, approx, spam, tags, te
 from forumlens.operators import users as us
 from forumlens.operators.validation import check_answers, reason_counts
 from forumlens.operators.votes import vote_type_counts as _vote_type_counts
+from forumlens.operators.votes import vote_type_daily_trend as _vote_type_daily_trend
 from forumlens.plans import reports as rp
 from forumlens.plans import tagger as tg
 from forumlens.plans.nightly import nightly_site_reports as _nightly
@@ -417,3 +418,8 @@ def answer_latency(spark: SparkSession, base: str) -> DataFrame:
 def user_reputation_bands(spark: SparkSession, base: str) -> DataFrame:
     """Users, answers and accepted answers per power-of-ten reputation band."""
     return activity.user_reputation_bands(user_activity_summary(spark, base))
+
+
+def vote_type_daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct votes per vote type and UTC day."""
+    return _vote_type_daily_trend(_t(spark, base, "post_votes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.functions.columns import utc_day
 from forumlens.plans.sizing import bounded_broadcast
 
 
@@ -23,3 +24,15 @@ def vote_type_counts(votes: DataFrame, vote_types: DataFrame) -> DataFrame:
     return per_type.join(bounded_broadcast(names), "vote_type_id", "left").select(
         "vote_type_id", "name", "votes", "vote_rows"
     )
+
+
+def vote_type_daily_trend(votes: DataFrame) -> DataFrame:
+    """Distinct votes per vote type (NULL one group) and UTC day of creation.
+
+    Columns: vote_type_id, day, votes.  A redelivered vote counts once.  The
+    distinct count aggregates (type, day, vote id) map-side first, so a
+    busy day spreads over many tasks before the per-day counts.
+    """
+    return votes.where(F.col("id").isNotNull()).groupBy(
+        "vote_type_id", utc_day("creation_date").alias("day")
+    ).agg(F.count_distinct("id").alias("votes"))
