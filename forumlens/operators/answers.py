@@ -56,11 +56,11 @@ def accepted_answer_totals(answers: DataFrame, questions: DataFrame) -> DataFram
 
 def owner_answer_stats(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """Per non-NULL owner: total_answers and accepted_answers, both distinct ids, in one pass."""
-    # Partitioned by id once: the distinct and the join on id both reuse it.
+    # Copies collapse map-side before any shuffle, so an id repeated in a
+    # large share of the rows never lands whole in one task.
     owned = (
         answers.select("id", "owner_user_id")
         .where(F.col("owner_user_id").isNotNull() & F.col("id").isNotNull())
-        .repartition("id")
         .distinct()
     )
     flagged = owned.join(
@@ -128,10 +128,10 @@ def acceptance_rate_rows(answers: DataFrame, questions: DataFrame) -> DataFrame:
     Both sides are counted per key before the join, so the pair count is a
     product of two counts and no pair row is ever built.
     """
-    # Partitioned by id once: the per-row count and the join on id both reuse it.
+    # Rows are counted per (id, owner) map-side first, so copies of one
+    # answer never land whole in one task.
     rows = (
         answers.where(F.col("owner_user_id").isNotNull() & F.col("id").isNotNull())
-        .repartition("id")
         .groupBy("id", "owner_user_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )

@@ -74,7 +74,9 @@ def latest_user_profiles(users: DataFrame) -> DataFrame:
     a user with millions of snapshots costs one row per partition, not one
     task holding all of them.
     """
-    rows = users.select(*PROFILE_COLUMNS).where(F.col("id").isNotNull())
+    # Exact copies collapse map-side first; distinct snapshots of one hot id
+    # are left to adaptive execution, which splits a skewed join partition.
+    rows = users.select(*PROFILE_COLUMNS).where(F.col("id").isNotNull()).distinct()
     newest = F.struct(*[F.col(c) for c in _NEWER_FIRST])
     best = rows.groupBy("id").agg(F.max(newest).alias("_best"))
     # Every row has a best snapshot, so the left join keeps exactly the inner
