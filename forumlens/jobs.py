@@ -263,12 +263,13 @@ def _fit_and_save(spark: SparkSession, base: str):
 
 
 def _saved_model(spark: SparkSession, base: str):
+    """The tagger as stored; it is fitted and stored first when none is."""
     path = _model_path(spark, base)
     try:
         return tg.load_model(path)
     except Exception:
-        model, _ = _fit_and_save(spark, base)
-        return model
+        _fit_and_save(spark, base)
+        return tg.load_model(path)
 
 
 def _held_out_predictions(spark: SparkSession, base: str, model=None) -> DataFrame:
