@@ -18,6 +18,7 @@ from forumlens.operators.validation import OK, check_answers, reason_counts
 from forumlens.sources.catalog import create_tables, load_table, save_table
 from forumlens.sources.csvfiles import read_csv_inferred, read_csv_positional, write_csv
 from forumlens.sources.delimited import read_lines, write_delimited
+from forumlens.sources.folders import latest_version_folder, new_version_folder
 from forumlens.sources.versioned import KeyedTable
 
 
@@ -71,17 +72,19 @@ def tag_counts_report(spark: SparkSession, export: str, out_folder: str) -> Data
     """Tag counts of a headerless ISO-8859-1 question export, written as CSV.
 
     The tag cell is the export's fourth column.  The CSV (header
-    ``tags,counts``) replaces earlier output in ``out_folder``.
+    ``tags,counts``) is written as a new version under ``out_folder`` and
+    replaces earlier output for every reader (``top_tags_from_csv``); earlier
+    versions are left in place.
     """
     cells = read_csv_positional(spark, export, encoding="ISO-8859-1").select(F.col("_c3").alias("tags"))
     counts = tg.tag_counts(cells)
-    write_csv(counts.coalesce(1), out_folder, mode="overwrite")
+    write_csv(counts.coalesce(1), new_version_folder(out_folder))
     return counts
 
 
 def top_tags_from_csv(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent cells read back from a written tag-count CSV."""
-    return tg.top_tags(read_csv_inferred(spark, folder), k)
+    """The ``k`` most frequent cells read back from the newest tag-count CSV under ``folder``."""
+    return tg.top_tags(read_csv_inferred(spark, latest_version_folder(spark, folder)), k)
 
 
 def validate_answers(answers: DataFrame, valid_table: str, quarantine_table: str) -> DataFrame:
@@ -107,7 +110,7 @@ def question_plain_text(questions: DataFrame, table: str, buckets: int = 64) ->
     from forumlens.functions.html import html_to_text
 
     plain = questions.dropDuplicates(["id"]).select("id", html_to_text("body").alias("plain"))
-    plain.write.mode("overwrite").format("parquet").bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
+    plain.write.mode("error").format("parquet").bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
     return questions.sparkSession.table(table)
 
 

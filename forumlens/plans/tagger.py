@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 from forumlens.functions.columns import keyed_bucket
 from forumlens.functions.html import HtmlToText
 from forumlens.functions.text import TOKEN_GAPS, english_stop_words
+from forumlens.sources.folders import PREFIX as VERSION_PREFIX
+from forumlens.sources.folders import new_version_folder
 
 SPLIT_SEED = 100
 TRAIN_BUCKETS = 75  # buckets 0..74 of 100 train, 75..99 are held out
@@ -180,13 +182,34 @@ def predict(model: PipelineModel, posts: DataFrame, keep: list[str]) -> DataFram
     return model.transform(posts).select(*keep, "predicted_tag")
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, folder: str) -> str:
+    """Save ``model`` as a new version under ``folder``; return its path."""
+    path = new_version_folder(folder)
+    model.save(path)
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(folder: str) -> PipelineModel:
+    """Load the newest model saved under ``folder``."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return PipelineModel.load(_latest_model(spark, folder))
+
+
+def _latest_model(spark, folder: str) -> str:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith(VERSION_PREFIX)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "metadata"))
+    )
+    if not names:
+        raise FileNotFoundError(f"no saved model under {folder}")
+    return f"{folder.rstrip('/')}/{names[-1]}"
 
 
 def weighted_f1(pred: DataFrame, label: str = "tags", prediction: str = "predicted_tag") -> DataFrame:

@@ -46,7 +46,10 @@ def load_table(spark: SparkSession, path: str, table: str, sep: str = ",") -> Da
     return spark.table(table)
 
 
-def save_table(df: DataFrame, table: str, mode: str = "overwrite") -> DataFrame:
-    """Store a query result as a table for later jobs and return the table."""
+def save_table(df: DataFrame, table: str, mode: str = "error") -> DataFrame:
+    """Store a query result as a new table for later jobs and return the table.
+
+    An existing table is an error unless ``mode`` says otherwise.
+    """
     df.write.mode(mode).format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)

@@ -75,8 +75,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write quoted CSV with a header, replacing earlier output by default.
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write quoted CSV with a header into the new folder ``path``.
 
     Blanks at the ends of values are kept; NULL is an unquoted empty field and
     an empty string a quoted one.
@@ -93,6 +93,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def store_columnar(df: DataFrame, table: str) -> DataFrame:
-    """Store rows once as a parquet catalog table and return that table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    """Store rows once as a new parquet catalog table and return that table."""
+    df.write.mode("error").format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)

@@ -3,9 +3,10 @@
 Plain parquet has no MERGE, so a keyed table is kept as versions: batch
 ``n`` writes the new rows of the keys it touched into ``<path>/version=n``.
 Reading the table takes, for every key, its row from the highest version.
-Writing a version overwrites exactly that folder, so a batch that is run
-again after a failure replaces its own output instead of adding to it; this
-is what makes ``foreachBatch`` sinks exactly-once.
+Writing a version overwrites exactly that folder, which only the same batch
+of the same stream ever writes, so a batch that is run again after a
+failure replaces its own earlier attempt instead of adding to it; this is
+what makes ``foreachBatch`` sinks exactly-once.  Nothing else is removed.
 
 Reading never looks at the version being written, so a batch may read the
 table it updates.  Every ``snapshot_every`` batches the whole current table

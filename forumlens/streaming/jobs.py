@@ -23,6 +23,7 @@ from forumlens.operators.tags import tag_cell
 from forumlens.operators.users import PROFILE_COLUMNS, merge_profiles
 from forumlens.plans.sizing import bounded_broadcast
 from forumlens.schemas import NO_USER, SPAM_VOTE_TYPE
+from forumlens.sources.folders import new_version_folder
 from forumlens.sources.versioned import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,8 +78,9 @@ def start_spam_vote_commenters(
         .agg(F.count(F.lit(1)).alias("_comments"))
     )
     if index_path:
-        per_comment.write.mode("overwrite").parquet(index_path)
-        per_comment = votes.sparkSession.read.parquet(index_path)
+        index = new_version_folder(index_path)
+        per_comment.write.mode("error").parquet(index)
+        per_comment = votes.sparkSession.read.parquet(index)
     spam = votes.where((F.col("vote_type_id") == SPAM_VOTE_TYPE) & F.col("post_id").isNotNull()).select("post_id")
     pairs = spam.join(per_comment, "post_id").select(
         "post_id", "user_id", F.col("_comments").alias("pairs")
