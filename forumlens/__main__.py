@@ -39,7 +39,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not (args.exports and args.output):
         parser.error("give a job from --list, an exports folder and an output folder")
-    spark = SparkSession.builder.appName(f"forumlens-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"forumlens-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = getattr(jobs, args.job)(spark, args.exports)
     writer = result.write.mode("error").format(args.format)
     if args.format == "csv":

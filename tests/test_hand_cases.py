@@ -10,6 +10,7 @@ from forumlens.operators import spam, tags, users
 
 @pytest.fixture(scope="module")
 def site(spark):
+    # Made-up users, posts, votes and comments for the test.
     u = spark.createDataFrame(
         [(1, "ann", 50, 10), (2, "bo", 900, 30), (3, "cy", 50, 30), (4, "di", None, 10), (5, "ann", 70, None)],
         "id bigint, display_name string, reputation int, views int",
