@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import activity, answers as ans, approx, spam, tags, text_features as tf
 from forumlens.operators import users as us
-from forumlens.operators.validation import check_answers, reason_counts
 from forumlens.operators.votes import vote_type_counts as _vote_type_counts
 from forumlens.operators.votes import vote_type_daily_trend as _vote_type_daily_trend
 from forumlens.plans import reports as rp

@@ -191,3 +191,31 @@ def test_late_votes_beyond_the_bound_are_dropped(spark, scratch):
     # the Feb 19 vote is within the bound and still counts.
     assert (10, "2021-01-10") not in got
     assert got.get((11, "2021-02-19")) in (None, (1, 1))
+
+
+@pytest.mark.parametrize("job", ["spam_votes_daily", "comment_counts"])
+def test_running_counts_survive_a_restart(spark, tables, scratch, job):
+    from forumlens.functions.columns import utc_day
+
+    if job == "spam_votes_daily":
+        source = tables["post_votes"]
+        start, read = sj.start_spam_votes_daily, sj.read_spam_votes_daily
+        once = source.where("vote_type_id = 12").dropDuplicates(["id"])
+        want = once.groupBy(utc_day("creation_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("spam_votes"), F.countDistinct("post_id").alias("spam_posts")
+        )
+    else:
+        source = tables["post_comments"]
+        start, read = sj.start_comment_counts, sj.read_comment_counts
+        once = source.dropDuplicates(["id"])
+        want = once.groupBy("post_id").agg(
+            F.count(F.lit(1)).alias("comments"),
+            F.countDistinct(F.when(F.col("user_id") != 0, F.col("user_id"))).alias("commenters"),
+        )
+    src = _arrive(source, f"{scratch}/src", 3, "creation_date")
+    d = f"{scratch}/in"
+    _stage(spark, src, d, 2)
+    sj.run_available(start(_recursive_stream(spark, source.schema, d), f"{scratch}/t", f"{scratch}/cp"))
+    _stage(spark, src, d, len(src))
+    sj.run_available(start(_recursive_stream(spark, source.schema, d), f"{scratch}/t", f"{scratch}/cp"))
+    assert_same_rows(read(spark, f"{scratch}/t").collect(), want.collect())
