@@ -215,33 +215,34 @@ def _latest_model(spark, folder: str) -> str:
 def weighted_f1(pred: DataFrame, label: str = "tags", prediction: str = "predicted_tag") -> DataFrame:
     """F1 per true label, weighted by the label's share of rows: weighted_f1, held_out_rows.
 
-    Precision is 0 for a label never predicted.  Everything after the first
-    aggregation works on at most (labels x labels) rows.
+    Precision is 0 for a label never predicted.  The rows are counted once
+    into a confusion table of at most (labels x labels) rows; every later
+    step, windows included, works on that table.
     """
     confusion = pred.groupBy(F.col(label).alias("t"), F.col(prediction).alias("p")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    true_rows = confusion.groupBy("t").agg(F.sum("n").alias("t_rows"))
-    pred_rows = confusion.groupBy(F.col("p").alias("t")).agg(F.sum("n").alias("p_rows"))
-    hits = confusion.where(F.col("t") == F.col("p")).select("t", F.col("n").alias("tp"))
-    per_label = (
-        true_rows.join(pred_rows, "t", "left")
-        .join(hits, "t", "left")
-        .select(
-            "t",
-            "t_rows",
-            F.coalesce(F.col("tp") / F.col("p_rows"), F.lit(0.0)).alias("prec"),
-            (F.coalesce(F.col("tp"), F.lit(0)) / F.col("t_rows")).alias("rec"),
-        )
-        .withColumn(
-            "f1",
-            F.when(
-                (F.col("prec") + F.col("rec")) > 0,
-                2 * F.col("prec") * F.col("rec") / (F.col("prec") + F.col("rec")),
-            ).otherwise(F.lit(0.0)),
-        )
+    counted = confusion.withColumn("t_rows", F.sum("n").over(Window.partitionBy("t"))).withColumn(
+        "p_rows", F.sum("n").over(Window.partitionBy("p"))
+    )
+    hit = F.col("t") == F.col("p")
+    per_label = counted.groupBy("t").agg(
+        F.max("t_rows").alias("t_rows"),
+        F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0))).alias("tp"),
+        F.max(F.when(hit, F.col("p_rows"))).alias("p_rows"),
+    )
+    scored = per_label.select(
+        "t_rows",
+        F.coalesce(F.col("tp") / F.col("p_rows"), F.lit(0.0)).alias("prec"),
+        (F.col("tp") / F.col("t_rows")).alias("rec"),
+    ).withColumn(
+        "f1",
+        F.when(
+            (F.col("prec") + F.col("rec")) > 0,
+            2 * F.col("prec") * F.col("rec") / (F.col("prec") + F.col("rec")),
+        ).otherwise(F.lit(0.0)),
     )
-    return per_label.agg(
+    return scored.agg(
         (F.sum(F.col("t_rows") * F.col("f1")) / F.sum("t_rows")).alias("weighted_f1"),
         F.sum("t_rows").cast("bigint").alias("held_out_rows"),
     )
