@@ -105,3 +105,17 @@ def test_command_line_runs_a_job(spark, scratch):
     assert "acceptance_rate" in job_names()
     assert main(["spam_posts_ranked", data_dir("sf0.001"), scratch + "/out"]) == 0
     assert spark.read.parquet(scratch + "/out").count() == jobs.spam_posts_ranked(spark, data_dir("sf0.001")).count()
+
+
+def test_label_index_matches_string_indexer_and_decodes_back(spark):
+    from pyspark.ml.feature import IndexToString, StringIndexer
+
+    posts = spark.read.parquet(data_dir("sf0.01") + "/tagged_posts.parquet")
+    train = tg.split_posts(posts).where("is_train")
+    ours = [r.tags for r in tg.tag_label_index(train).orderBy("label_index").collect()]
+    indexer = StringIndexer(inputCol="tags", outputCol="label", stringOrderType="frequencyDesc").fit(train)
+    assert ours == list(indexer.labels)
+    decoded = IndexToString(inputCol="label", outputCol="back", labels=indexer.labels).transform(
+        indexer.transform(train)
+    )
+    assert decoded.where(F.col("back") != F.col("tags")).count() == 0
