@@ -31,9 +31,8 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider."""
-    current = spark.conf.get(_PROVIDER, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    """Keep streaming state in RocksDB unless the session chose a state store."""
+    if not spark.conf.get(_PROVIDER, None):
         spark.conf.set(_PROVIDER, _ROCKSDB)
 
 
@@ -45,10 +44,9 @@ def run_available(query: StreamingQuery) -> None:
         raise err
 
 
-def _start(writer, checkpoint: str, available_now: bool, name: str | None):
+def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start with a checkpoint: over what has arrived, or every minute."""
     w = writer.option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -87,7 +85,7 @@ def start_spam_vote_commenters(
     )
     out = expand_pairs(pairs)
     writer = out.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 # --- running aggregates into keyed tables ------------------------------------
@@ -112,7 +110,7 @@ def start_tag_counts(
     )
     table = KeyedTable(table_path, ["tags"])
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_tag_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -136,7 +134,7 @@ def start_vote_counts_daily(
     )
     table = KeyedTable(table_path, ["post_id", "day"])
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_vote_counts_daily(spark: SparkSession, table_path: str) -> DataFrame:
@@ -178,7 +176,7 @@ def start_late_votes_watermark(
         F.coalesce("spam_votes", F.lit(0)).cast("bigint").alias("spam_votes"),
     )
     writer = out.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def start_spam_votes_daily(
@@ -195,7 +193,7 @@ def start_spam_votes_daily(
     )
     table = KeyedTable(table_path, ["day", "post_id"])
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_spam_votes_daily(spark: SparkSession, table_path: str) -> DataFrame:
@@ -214,7 +212,7 @@ def start_comment_counts(
     counts = once.groupBy("post_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
     table = KeyedTable(table_path, ["post_id", "user_id"])
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_comment_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -246,7 +244,7 @@ def start_comments_ingest(
         table.write_version(new.select(*batch.columns), batch_id)
 
     writer = comments.dropDuplicates(["id"]).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_comments_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
@@ -269,7 +267,7 @@ def start_profiles_merge(
         table.write_version(merge_profiles(touched, batch), batch_id)
 
     writer = users.select(*PROFILE_COLUMNS).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
@@ -322,7 +320,7 @@ def start_votes_ingest(
             checked.unpersist()
 
     writer = votes.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_votes_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +418,7 @@ def start_acceptance_rate(
             batch.unpersist()
 
     writer = a.unionByName(q).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now)
 
 
 def read_acceptance_rate(spark: SparkSession, root: str) -> DataFrame:
