@@ -80,3 +80,53 @@ def test_vocabulary_caps_by_total_count_then_term(docs):
     dt = tf.document_terms(docs, "post_id", "post")
     got = [tuple(r) for r in tf.vocabulary(dt, min_doc_freq=1, vocab_size=2).collect()]
     assert got == [("a1", 6, 7), ("b2", 5, 5)]
+
+
+def _parser_text(page):
+    from html.parser import HTMLParser
+
+    class Text(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.parts, self.skip = [], 0
+
+        def handle_starttag(self, tag, attrs):
+            self.skip += tag in ("script", "style")
+
+        def handle_endtag(self, tag):
+            if tag in ("script", "style") and self.skip:
+                self.skip -= 1
+
+        def handle_data(self, data):
+            if not self.skip:
+                self.parts.append(data)
+
+    if page is None:
+        return ""
+    p = Text()
+    p.feed(page)
+    p.close()
+    return "".join(p.parts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exact_text_equals_the_parser_run_row_by_row(spark, scale):
+    import os
+
+    import forumlens.jobs as jobs
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    posts = {r.post_id: r.post for r in spark.read.parquet(base + "/tagged_posts.parquet").collect()}
+    got = jobs.post_plain_text_exact(spark, base).collect()
+    assert len(got) == sum(1 for _ in spark.read.parquet(base + "/tagged_posts.parquet").collect())
+    for r in got:
+        assert r.plain == _parser_text(posts[r.post_id])
+
+
+def test_both_modes_agree_on_simple_markup(spark):
+    df = spark.createDataFrame(
+        [("<p>x &amp; y</p><!-- gone --><b>bold</b> &lt;tag&gt;",), ("<script>var a = 1;</script>kept",)], "h string"
+    )
+    fast = [r[0] for r in df.select(html_to_text("h")).collect()]
+    exact = [r[0] for r in df.select(html_to_text_exact("h")).collect()]
+    assert fast == exact == ["x & ybold <tag>", "kept"]
