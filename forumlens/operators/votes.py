@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import utc_day
-from forumlens.plans.sizing import bounded_broadcast
+from forumlens.operators.sizing import bounded_broadcast
 
 
 def vote_type_counts(votes: DataFrame, vote_types: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.ml.feature import (
     StringIndexer,
 )
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import keyed_bucket
@@ -191,8 +191,6 @@ def save_model(model: PipelineModel, folder: str) -> str:
 
 def load_model(folder: str) -> PipelineModel:
     """Load the newest model saved under ``folder``."""
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.getActiveSession()
     return PipelineModel.load(_latest_model(spark, folder))
 

@@ -21,7 +21,7 @@ from forumlens.functions.columns import percent, utc_day
 from forumlens.operators.spam import expand_pairs, known_user_comments
 from forumlens.operators.tags import tag_cell
 from forumlens.operators.users import PROFILE_COLUMNS, merge_profiles
-from forumlens.plans.sizing import bounded_broadcast
+from forumlens.operators.sizing import bounded_broadcast
 from forumlens.schemas import NO_USER, SPAM_VOTE_TYPE
 from forumlens.sources.folders import new_version_folder
 from forumlens.sources.versioned import KeyedTable
