@@ -50,7 +50,7 @@ def raw_shuffles(plan: str) -> list[str]:
             if "Aggregate" in below or "Exchange" in below:
                 break
             if "FileScan" in below:
-                found.append(re.sub(r"\s+", " ", below.strip())[:120])
+                found.append(re.sub(r"\s+", " ", below.strip()))
                 break
     return found
 
