@@ -231,19 +231,23 @@ def start_comments_ingest(
 ) -> StreamingQuery:
     """Store each arriving comment id once in a comments table.
 
-    Ids seen earlier in the stream are dropped by streaming state; ids the
-    table already holds (for instance from a run with another checkpoint)
-    are skipped by an anti join against the stored ids before writing.
+    Each micro-batch drops its own repeated ids with an aggregation that
+    combines map-side (so a comment delivered many times costs one row per
+    partition), then skips ids the table already holds with an anti join on
+    the stored ids, and writes the rest as the batch's version.  No
+    streaming state is kept: the table itself is the record of what was
+    stored, so a fresh checkpoint never stores an id twice either.
     """
-    use_rocksdb_state(comments.sparkSession)
     table = KeyedTable(table_path, ["id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["id"])
         stored = table.read(batch.sparkSession, below=batch_id)
-        new = batch if stored is None else batch.join(stored.select("id"), "id", "left_anti")
+        if stored is not None:
+            new = new.join(stored.select("id"), "id", "left_anti")
         table.write_version(new.select(*batch.columns), batch_id)
 
-    writer = comments.dropDuplicates(["id"]).writeStream.foreachBatch(write)
+    writer = comments.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
