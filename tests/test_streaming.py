@@ -219,3 +219,34 @@ def test_running_counts_survive_a_restart(spark, tables, scratch, job):
     _stage(spark, src, d, len(src))
     sj.run_available(start(_recursive_stream(spark, source.schema, d), f"{scratch}/t", f"{scratch}/cp"))
     assert_same_rows(read(spark, f"{scratch}/t").collect(), want.collect())
+
+
+def test_acceptance_and_profile_streams_resume_after_a_stop(spark, tables, scratch):
+    a, q, users = tables["post_answers"], tables["post_questions"], tables["site_users"]
+    a_src = _arrive(a, f"{scratch}/a_src", 3, "creation_date")
+    q_src = _arrive(q, f"{scratch}/q_src", 3, "creation_date")
+    u_src = _arrive(users, f"{scratch}/u_src", 3, "id")
+    dirs = {k: f"{scratch}/{k}" for k in ("a", "q", "u")}
+
+    def run():
+        sj.run_available(
+            sj.start_acceptance_rate(
+                _recursive_stream(spark, a.schema, dirs["a"]),
+                _recursive_stream(spark, q.schema, dirs["q"]),
+                f"{scratch}/acc",
+                f"{scratch}/acc_cp",
+            )
+        )
+        sj.run_available(
+            sj.start_profiles_merge(
+                _recursive_stream(spark, users.schema, dirs["u"]), f"{scratch}/prof", f"{scratch}/prof_cp"
+            )
+        )
+
+    for upto in (2, 4):
+        _stage(spark, a_src, dirs["a"], upto)
+        _stage(spark, q_src, dirs["q"], upto)
+        _stage(spark, u_src, dirs["u"], upto)
+        run()
+    assert_same_rows(sj.read_acceptance_rate(spark, f"{scratch}/acc").collect(), ans.acceptance_rate(a, q).collect())
+    assert_same_rows(sj.read_profiles(spark, f"{scratch}/prof").collect(), us.latest_user_profiles(users).collect())
