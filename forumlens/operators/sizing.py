@@ -18,3 +18,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Bytes of input each output partition or bucket should hold.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def partitions_for(
+    df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES, lowest: int = 8, highest: int = 16384
+) -> int:
+    """A partition or bucket count giving about ``target_bytes`` of ``df`` each."""
+    wanted = -(-estimated_bytes(df) // target_bytes)
+    return max(lowest, min(highest, wanted))

@@ -15,6 +15,7 @@ from forumlens.functions.html import html_to_text
 from forumlens.operators import answers as ans
 from forumlens.operators import tags as tg
 from forumlens.operators import users as us
+from forumlens.operators.sizing import partitions_for
 from forumlens.operators.validation import OK, check_answers, reason_counts
 from forumlens.sources.catalog import create_tables, load_table, save_table
 from forumlens.sources.csvfiles import read_csv_inferred, read_csv_positional, write_csv
@@ -103,13 +104,25 @@ def validate_answers(answers: DataFrame, valid_table: str, quarantine_table: str
     return reason_counts(valid.unionByName(bad))
 
 
-def question_plain_text(questions: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+def question_plain_text(questions: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
     """Plain text of each distinct question, stored as a table bucketed by id.
 
-    Bucketing by ``id`` lets later jobs join on question id without a shuffle.
+    Bucketing by ``id`` lets later jobs join on question id without a
+    shuffle.  Without ``buckets``, the count follows the size of the
+    question export (about 256 MB of input per bucket).  Rows are shuffled
+    into exactly those buckets first, so each bucket is written by one task
+    as one file.
     """
+    n = buckets or partitions_for(questions)
     plain = questions.dropDuplicates(["id"]).select("id", html_to_text("body").alias("plain"))
-    plain.write.mode("error").format("parquet").bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
+    (
+        plain.repartition(n, "id")
+        .write.mode("error")
+        .format("parquet")
+        .bucketBy(n, "id")
+        .sortBy("id")
+        .saveAsTable(table)
+    )
     return questions.sparkSession.table(table)
 
 
