@@ -46,7 +46,7 @@ def nightly_site_reports(
     save_table(rates, f"`{database}`.acceptance_rate")
     rp.spam_pairs_report(sp.spam_vote_commenters(votes, comments), spam)
     tg_counts = tg.tag_counts(questions)
-    write_csv(tg_counts.coalesce(1), tag_csv)
+    write_csv(tg_counts, tag_csv)
 
     def summary(report: str, location: str, df: DataFrame) -> DataFrame:
         return df.select(

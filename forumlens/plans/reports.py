@@ -76,11 +76,12 @@ def tag_counts_report(spark: SparkSession, export: str, out_folder: str) -> Data
     The tag cell is the export's fourth column.  The CSV (header
     ``tags,counts``) is written as a new version under ``out_folder`` and
     replaces earlier output for every reader (``top_tags_from_csv``); earlier
-    versions are left in place.
+    versions are left in place.  The sorted counts are written in parallel
+    as ordered part files, each with the header.
     """
     cells = read_csv_positional(spark, export, encoding="ISO-8859-1").select(F.col("_c3").alias("tags"))
     counts = tg.tag_counts(cells)
-    write_csv(counts.coalesce(1), new_version_folder(out_folder))
+    write_csv(counts, new_version_folder(out_folder))
     return counts
 
 
