@@ -1,7 +1,9 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m forumlens \\
-        <job> <exports folder> <output folder> [--format parquet|csv|json]
+    python -m forumlens <job> <exports folder> <output folder> [--format parquet|csv|json]
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> \\
+        --py-files forumlens.zip forumlens/__main__.py <job> <exports folder> <output folder>
 
 ``<job>`` is any function of ``forumlens.jobs`` (``--list`` prints them).
 The result is written to ``<output folder>``; an existing folder is an error.
