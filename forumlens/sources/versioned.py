@@ -60,15 +60,7 @@ class KeyedTable:
             raw = raw.where(F.col(VERSION) < below)
         return raw
 
-    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        """Current rows: each key's row from its highest version below ``below``.
-
-        ``max_by`` aggregates map-side first, so a key written by many
-        versions costs one row per partition in the shuffle.
-        """
-        raw = self._raw(spark, below)
-        if raw is None:
-            return None
+    def _latest(self, raw: DataFrame) -> DataFrame:
         cols = [c for c in raw.columns if c != VERSION and c not in self.keys]
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(VERSION)).alias("_row")
@@ -78,6 +70,24 @@ class KeyedTable:
             out = out.select(*self.columns)
         return out
 
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        """Current rows: each key's row from its highest version below ``below``.
+
+        ``max_by`` aggregates map-side first, so a key written by many
+        versions costs one row per partition in the shuffle.
+        """
+        raw = self._raw(spark, below)
+        return None if raw is None else self._latest(raw)
+
+    def stored_keys(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        """Keys stored in versions before ``below`` (repeats possible).
+
+        Enough for "is this key stored already" anti joins, which then read
+        only the key columns and skip the latest-version aggregation.
+        """
+        raw = self._raw(spark, below)
+        return None if raw is None else raw.select(*self.keys)
+
     def write_version(self, df: DataFrame, version: int) -> None:
         """Write the rows of one batch as version ``version`` (idempotent).
 
@@ -99,10 +109,14 @@ class KeyedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
 
     def current_for(self, batch: DataFrame, version: int) -> DataFrame | None:
-        """Stored rows (versions before ``version``) for the keys in ``batch``."""
-        stored = self.read(batch.sparkSession, below=version)
-        if stored is None:
+        """Stored rows (versions before ``version``) for the keys in ``batch``.
+
+        The stored versions are cut to the batch's keys before the latest
+        version of each key is picked, so only touched keys are aggregated.
+        """
+        raw = self._raw(batch.sparkSession, below=version)
+        if raw is None:
             return None
         touched = batch.select(*self.keys).distinct()
-        return stored.join(touched, self.keys, "left_semi")
+        return self._latest(raw.join(touched, self.keys, "left_semi"))
 

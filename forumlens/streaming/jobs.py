@@ -242,9 +242,9 @@ def start_comments_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["id"])
-        stored = table.read(batch.sparkSession, below=batch_id)
+        stored = table.stored_keys(batch.sparkSession, below=batch_id)
         if stored is not None:
-            new = new.join(stored.select("id"), "id", "left_anti")
+            new = new.join(stored, "id", "left_anti")
         table.write_version(new.select(*batch.columns), batch_id)
 
     writer = comments.writeStream.foreachBatch(write)
@@ -305,9 +305,9 @@ def start_votes_ingest(
         checked.persist()
         try:
             ok = checked.where(F.col("reason") == "ok").drop("reason").dropDuplicates(["id"])
-            before = stored.read(batch.sparkSession, below=batch_id)
+            before = stored.stored_keys(batch.sparkSession, below=batch_id)
             if before is not None:
-                ok = ok.join(before.select("id"), "id", "left_anti")
+                ok = ok.join(before, "id", "left_anti")
             stored.write_version(ok, batch_id)
             checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
                 f"{quarantine}/version={batch_id}"
@@ -377,17 +377,22 @@ def start_acceptance_rate(
         try:
             b_pairs = batch.where(F.col("kind") == "a").select("answer_id", "owner_user_id").distinct()
             b_acc = batch.where(F.col("kind") == "q").select("answer_id").distinct()
-            old_pairs = pairs_t.read(spark, below=batch_id)
-            old_acc = acc_t.read(spark, below=batch_id)
+            old_pairs = pairs_t.stored_keys(spark, below=batch_id)
+            old_acc = acc_t.stored_keys(spark, below=batch_id)
             new_pairs = b_pairs if old_pairs is None else b_pairs.join(
                 old_pairs, ["answer_id", "owner_user_id"], "left_anti"
             )
             new_acc = b_acc if old_acc is None else b_acc.join(old_acc, "answer_id", "left_anti")
-            all_acc = new_acc if old_acc is None else old_acc.select("answer_id").unionByName(new_acc)
             new_pairs = new_pairs.persist()
             new_acc = new_acc.persist()
+            # Accepted ids relevant to the new pairs: stored ones cut to the
+            # pairs' ids first, so this never aggregates all stored ids.
+            accepted_now = new_acc
+            if old_acc is not None:
+                touched = new_pairs.select("answer_id").distinct()
+                accepted_now = old_acc.join(touched, "answer_id", "left_semi").unionByName(new_acc).distinct()
             # New pairs: +1 total; +1 accepted when the id is accepted by now.
-            d_new = new_pairs.join(all_acc.withColumn("_a", F.lit(1)), "answer_id", "left").groupBy(
+            d_new = new_pairs.join(accepted_now.withColumn("_a", F.lit(1)), "answer_id", "left").groupBy(
                 "owner_user_id"
             ).agg(F.count(F.lit(1)).alias("d_total"), F.count("_a").alias("d_acc"))
             deltas = d_new
@@ -395,13 +400,15 @@ def start_acceptance_rate(
             if old_pairs is not None:
                 d_old = (
                     old_pairs.join(new_acc, "answer_id")
+                    .distinct()
                     .groupBy("owner_user_id")
                     .agg(F.lit(0).cast("bigint").alias("d_total"), F.count(F.lit(1)).alias("d_acc"))
                 )
                 deltas = deltas.unionByName(d_old).groupBy("owner_user_id").agg(
                     F.sum("d_total").alias("d_total"), F.sum("d_acc").alias("d_acc")
                 )
-            prior = owners_t.read(spark, below=batch_id)
+            cached_deltas = deltas.persist()
+            prior = owners_t.current_for(cached_deltas, batch_id)
             if prior is not None:
                 deltas = deltas.join(prior, "owner_user_id", "left")
             else:
@@ -416,6 +423,7 @@ def start_acceptance_rate(
             owners_t.write_version(updated, batch_id)
             pairs_t.write_version(new_pairs, batch_id)
             acc_t.write_version(new_acc, batch_id)
+            cached_deltas.unpersist()
             new_pairs.unpersist()
             new_acc.unpersist()
         finally:
