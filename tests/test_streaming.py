@@ -250,3 +250,21 @@ def test_acceptance_and_profile_streams_resume_after_a_stop(spark, tables, scrat
         run()
     assert_same_rows(sj.read_acceptance_rate(spark, f"{scratch}/acc").collect(), ans.acceptance_rate(a, q).collect())
     assert_same_rows(sj.read_profiles(spark, f"{scratch}/prof").collect(), us.latest_user_profiles(users).collect())
+
+
+def test_rocksdb_is_only_a_default(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(key, chosen)
+        sj.use_rocksdb_state(spark)
+        assert spark.conf.get(key) == chosen
+        spark.conf.unset(key)
+        sj.use_rocksdb_state(spark)
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+    finally:
+        if before:
+            spark.conf.set(key, before)
+        else:
+            spark.conf.unset(key)
