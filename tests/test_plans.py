@@ -84,3 +84,13 @@ def test_the_check_sees_raw_shuffles(no_broadcast):
     # Every pair row is output, so the answer rows themselves must be shuffled.
     plan = _plan(jobs.accepted_answer_pairs(no_broadcast, data_dir("sf0.01")))
     assert any("post_answers" in s for s in raw_shuffles(plan))
+
+
+def test_broadcast_only_after_the_size_check(no_broadcast):
+    from forumlens.operators.sizing import bounded_broadcast
+
+    facts = no_broadcast.range(100).withColumnRenamed("id", "k")
+    small = no_broadcast.range(3).withColumnRenamed("id", "k")
+    large = no_broadcast.range(10).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(facts.join(bounded_broadcast(small, max_rows=5), "k"))
+    assert "BroadcastHashJoin" not in _plan(facts.join(bounded_broadcast(large, max_rows=5), "k"))
