@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm import quality_rules as rules
 from forumlens.llm import simhash_dedup as simhash
+from forumlens.llm import warc
 from forumlens.llm.decontamination import contaminated_passages
 from forumlens.llm.labelled import agreed_labels, fold
 from forumlens.llm.language_id import fit_language_model, language
@@ -20,6 +21,7 @@ from forumlens.llm.source_mixing import mix_sources
 from forumlens.llm.storage import stored
 from forumlens.llm.toxicity import fit_toxicity_model, toxicity
 from forumlens.sources.tables import read_export
+from forumlens.workspace import run_path
 
 LABEL_FOLDS = 5
 LANGUAGE_FOLDS = 3
@@ -94,3 +96,16 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or edited, with the item and how alike they are."""
     return contaminated_passages(read_export(spark, base, "documents"), read_export(spark, base, "benchmark"))
+
+
+def page_captures(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages into WARC files, read them back, and list every capture by URL and time.
+
+    The pages carry no time of capture.  Their ids rise with it, so a page's id stands
+    in for the seconds.
+    """
+    pages = read_export(spark, base, "pages")
+    archives = run_path(spark, "archives")
+    warc.write_archives(pages, archives, F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 31))))
+    index = warc.capture_index(warc.read_archives(spark, archives))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
