@@ -16,7 +16,9 @@ from forumlens.llm import warc
 from forumlens.llm.decontamination import contaminated_passages
 from forumlens.llm.labelled import agreed_labels, fold
 from forumlens.llm.language_id import fit_language_model, language
-from forumlens.llm.quality_classifier import fit_quality_classifier, quality_score
+from forumlens.llm.personal_data import BASE_KINDS, personal_data, spans_text
+from forumlens.llm.quality_classifier import QualityModel, fit_quality_classifier, quality_score
+from forumlens.llm.repeated_passages import remove_repeated_passages
 from forumlens.llm.source_mixing import mix_sources
 from forumlens.llm.storage import stored
 from forumlens.llm.toxicity import fit_toxicity_model, toxicity
@@ -42,11 +44,16 @@ def quality_rule_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A classifier learned from ``labels.quality`` outside the fold that is held out."""
+    known = agreed_labels(labels, "quality").where(fold(F.col("doc_id"), LABEL_FOLDS) != 0)
+    return fit_quality_classifier(docs, known)
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels, by id, is never learned from."""
     docs = read_export(spark, base, "documents")
-    labels = agreed_labels(read_export(spark, base, "labels"), "quality")
-    model = fit_quality_classifier(docs, labels.where(fold(F.col("doc_id"), LABEL_FOLDS) != 0))
+    model = learn_quality(docs, read_export(spark, base, "labels"))
     return _scored(docs.select("doc_id", quality_score(docs, model).alias("score")), KEEP_QUALITY)
 
 
@@ -109,3 +116,23 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
     warc.write_archives(pages, archives, F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 31))))
     index = warc.capture_index(warc.read_archives(spark, archives))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that stand elsewhere too."""
+    docs = read_export(spark, base, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs)
+    return cut.select("doc.doc_id", *[F.col(f"cut.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: numbers by kind, and where it stands."""
+    docs = read_export(spark, base, "documents").select("doc_id", personal_data(F.col("text")).alias("spans"))
+    found = docs.select("doc_id", "spans", F.filter("spans", lambda s: s["rank"] < len(BASE_KINDS)).alias("base"))
+    counts = [
+        F.size(F.filter("base", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(BASE_KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans")
+    )
