@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    python -m forumlens <job> <exports folder> <output folder> [--format parquet|csv|json]
+    python -m forumlens <job> <exports folder> <output folder> [--format parquet|csv|json] [--set name=value ...]
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> \\
         --py-files forumlens.zip forumlens/__main__.py <job> <exports folder> <output folder>
@@ -34,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("exports", nargs="?", help="folder holding <table>.parquet exports")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a further argument of the job, such as table=site.totals"
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = getattr(jobs, args.job)(spark, args.exports)
+    result = getattr(jobs, args.job)(spark, args.exports, **dict(pair.split("=", 1) for pair in args.set))
     writer = result.write.mode("error").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)

@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.functions.html import html_to_text_exact
+from forumlens.functions.html import html_to_text, html_to_text_exact
+from forumlens.functions.text import remove_stop_words, tokenize
 from forumlens.operators import activity, answers as ans, approx, spam, tags, text_features as tf
 from forumlens.operators import users as us
 from forumlens.operators.votes import vote_type_counts as _vote_type_counts
@@ -22,7 +23,8 @@ from forumlens.operators.votes import vote_type_daily_trend as _vote_type_daily_
 from forumlens.plans import reports as rp
 from forumlens.plans import tagger as tg
 from forumlens.plans.nightly import nightly_site_reports as _nightly
-from forumlens.sources.tables import read_export
+from forumlens.sources.tables import export_state, read_export
+from forumlens.schemas import SITE_TABLES
 from forumlens.sources.streams import read_table_stream
 from forumlens.sources.versioned import KeyedTable
 from forumlens.streaming import jobs as sj
@@ -48,10 +50,13 @@ def users_by_views(spark: SparkSession, base: str) -> DataFrame:
     return us.users_by_views(_t(spark, base, "site_users"))
 
 
-def latest_user_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the user export into a fresh profile store and read it back."""
-    store = KeyedTable(run_path(spark, "user_profiles"), ["id"], us.PROFILE_COLUMNS)
-    return rp.upsert_profiles(_t(spark, base, "site_users"), store, 0)
+def latest_user_profiles(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Merge the user export into the profile store in the folder ``store`` and return current profiles.
+
+    Without ``store`` a new one is made for this run.
+    """
+    profiles = KeyedTable(store or run_path(spark, "user_profiles"), ["id"], us.PROFILE_COLUMNS)
+    return rp.upsert_profiles(_t(spark, base, "site_users"), profiles, profiles.next_version(spark))
 
 
 def most_viewed_users_distinct(spark: SparkSession, base: str) -> DataFrame:
@@ -98,9 +103,13 @@ def accepted_answers_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return ans.accepted_answers_leaderboard(rates)
 
 
-def answer_totals_table(spark: SparkSession, base: str) -> DataFrame:
-    db = run_database(spark, "answer_totals")
-    return rp.answer_totals_table(_t(spark, base, "post_answers"), f"`{db}`.answer_totals")
+def answer_totals_table(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Store distinct answers per owner as ``table``, which later jobs read by that name.
+
+    Without ``table`` the result goes to a new database for this run.
+    """
+    table = table or f"`{run_database(spark, 'answer_totals')}`.answer_totals"
+    return rp.answer_totals_table(_t(spark, base, "post_answers"), table)
 
 
 def answer_rows_per_owner(spark: SparkSession, base: str) -> DataFrame:
@@ -188,6 +197,34 @@ def approx_distinct_tag_cells(spark: SparkSession, base: str) -> DataFrame:
     return tags.approx_distinct_tag_cells(_t(spark, base, "post_questions"))
 
 
+def tag_counts(spark: SparkSession, base: str, output: str | None = None, export: str = "post_questions.csv") -> DataFrame:
+    """Count the tag cells of the Latin-1 question export ``<base>/<export>`` and store them as CSV under ``output``.
+
+    ``top_tags`` finds the counts there.  ``output`` is ``tag_counts`` in the
+    session's shared folder unless given.
+    """
+    return rp.tag_counts_report(spark, f"{base.rstrip('/')}/{export}", output or _tag_counts_folder(spark))
+
+
+def top_tags(spark: SparkSession, base: str, output: str | None = None, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent tag cells, from the counts that ``tag_counts`` stored last under ``output``."""
+    return rp.top_tags_from_csv(spark, output or _tag_counts_folder(spark), k)
+
+
+def _tag_counts_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/forumlens/tag_counts"
+
+
+def load_site_exports(spark: SparkSession, base: str, database: str = "forum_site", location: str | None = None) -> DataFrame:
+    """Load the comma-delimited exports ``<base>/<table>.csv`` into the site database.
+
+    The database and its tables are made if they do not exist; each load
+    replaces a table's rows.  Later jobs read them as ``<database>.<table>``.
+    """
+    exports = {table: f"{base.rstrip('/')}/{table}.csv" for table in SITE_TABLES}
+    return rp.load_site_exports(spark, database, exports, location)
+
+
 # --- text -----------------------------------------------------------------------
 
 
@@ -222,9 +259,11 @@ def question_plain_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def question_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    questions = _t(spark, base, "post_questions").dropDuplicates(["id"])
-    dt = tf.document_terms(questions, "id", "body")
-    return tf.vocabulary(dt).select("term", "doc_freq", "term_count")
+    """Every term in at least five questions, with its document and total counts."""
+    terms = tf.term_runs(remove_stop_words(tokenize(html_to_text("body")))).alias("terms")
+    questions = _t(spark, base, "post_questions").select("id", terms).groupBy("id").agg(F.first("terms").alias("terms"))
+    dt = questions.select("id", F.inline("terms"))
+    return tf.vocabulary(dt, vocab_size=None).select("term", "doc_freq", "term_count")
 
 
 # --- tag classifier ---------------------------------------------------------------
@@ -249,7 +288,9 @@ def tagger_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, base: str) -> str:
-    digest = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:16]
+    """Where the tagger of this export is kept; a refreshed export gets a new one."""
+    export = f"{base.rstrip('/')} {export_state(spark, base, 'tagged_posts')}"
+    digest = hashlib.md5(export.encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/forumlens/models/tagger-{digest}"
 
 
@@ -263,11 +304,9 @@ def _fit_and_save(spark: SparkSession, base: str):
 def _saved_model(spark: SparkSession, base: str):
     """The tagger as stored; it is fitted and stored first when none is."""
     path = _model_path(spark, base)
-    try:
-        return tg.load_model(path)
-    except Exception:
+    if not tg.has_model(spark, path):
         _fit_and_save(spark, base)
-        return tg.load_model(path)
+    return tg.load_model(path)
 
 
 def _held_out_predictions(spark: SparkSession, base: str, model=None) -> DataFrame:
@@ -328,8 +367,8 @@ def nightly_site_reports(spark: SparkSession, base: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return read_table_stream(spark, base, table)
+def _stream(spark: SparkSession, base: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_table_stream(spark, base, table, files_per_batch)
 
 
 def spam_vote_commenters_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -367,8 +406,9 @@ def vote_counts_daily_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_votes_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Votes per post and closed day.  Files arrive one by one, so that votes far behind the others are dropped."""
     root = run_path(spark, "late_votes")
-    sj.run_available(sj.start_late_votes_watermark(_stream(spark, base, "post_votes"), f"{root}/out", f"{root}/cp"))
+    sj.run_available(sj.start_late_votes_watermark(_stream(spark, base, "post_votes", 1), f"{root}/out", f"{root}/cp"))
     return spark.read.schema("post_id bigint, day date, votes bigint, spam_votes bigint").parquet(f"{root}/out")
 
 

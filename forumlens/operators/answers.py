@@ -49,7 +49,8 @@ def accepted_answer_totals(answers: DataFrame, questions: DataFrame) -> DataFram
     owned = answers.select("owner_user_id", "id").where(
         F.col("owner_user_id").isNotNull() & F.col("id").isNotNull()
     )
-    accepted = owned.join(accepted_ids(questions), "id", "left_semi")
+    # Copies of an answer collapse map-side before the join shuffles them.
+    accepted = owned.distinct().join(accepted_ids(questions), "id", "left_semi")
     return accepted.groupBy("owner_user_id").agg(
         F.count_distinct("id").alias("accepted_answers")
     )
@@ -221,6 +222,7 @@ def orphan_accepted_answers(answers: DataFrame, questions: DataFrame) -> DataFra
     known = answers.select(F.col("id").alias("accepted_answer_id")).where(
         F.col("accepted_answer_id").isNotNull()
     )
+    known = known.distinct()
     return accepted.join(known, "accepted_answer_id", "left_anti").select(
         "question_id", "accepted_answer_id"
     )
@@ -257,9 +259,11 @@ def answer_latency(answers: DataFrame, questions: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("accepted_answer_id"))
         .agg(F.min(F.unix_micros("creation_date")).alias("_acc_us"))
     )
+    # Most questions accept no answer; only the others take part in this join.
+    accepted = q.where(F.col("accepted_answer_id").isNotNull()).join(created, "accepted_answer_id")
     return (
         q.join(first, "question_id")
-        .join(created, "accepted_answer_id", "left")
+        .join(accepted.select("question_id", "_acc_us"), "question_id", "left")
         .select(
             "question_id",
             "answers",

@@ -1,24 +1,8 @@
-"""Size checks before broadcasting a join side."""
+"""Partition and bucket counts that follow the size of the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup may have and still be broadcast.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows.  A larger side is
-    returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 # Bytes of input each output partition or bucket should hold.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
@@ -30,8 +14,8 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def partitions_for(
-    df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES, lowest: int = 8, highest: int = 16384
+    df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES, lowest: int = 8
 ) -> int:
     """A partition or bucket count giving about ``target_bytes`` of ``df`` each."""
     wanted = -(-estimated_bytes(df) // target_bytes)
-    return max(lowest, min(highest, wanted))
+    return max(lowest, wanted)

@@ -71,30 +71,16 @@ def latest_user_profiles(users: DataFrame) -> DataFrame:
     down-votes, NULL last.
 
     Both steps are aggregations, so they combine map-side before any shuffle:
-    a user with millions of snapshots costs one row per partition, not one
-    task holding all of them.
+    a user with millions of snapshots costs one row per partition and distinct
+    set of the compared columns, not one task holding all of them.
     """
-    # Exact copies collapse map-side first; distinct snapshots of one hot id
-    # are left to adaptive execution, which splits a skewed join partition.
-    rows = users.select(*PROFILE_COLUMNS).where(F.col("id").isNotNull()).distinct()
-    newest = F.struct(*[F.col(c) for c in _NEWER_FIRST])
-    best = rows.groupBy("id").agg(F.max(newest).alias("_best"))
-    # Every row has a best snapshot, so the left join keeps exactly the inner
-    # rows; joining on ``id`` alone keeps both sides partitioned by id for the
-    # join and for the tie-break aggregation after it.
-    cand = rows.join(best, "id", "left").where(
-        F.col("last_access_date").eqNullSafe(F.col("_best.last_access_date"))
-        & F.col("reputation").eqNullSafe(F.col("_best.reputation"))
-        & F.col("views").eqNullSafe(F.col("_best.views"))
-        & F.col("up_votes").eqNullSafe(F.col("_best.up_votes"))
-    )
+    rows = users.select(*PROFILE_COLUMNS).where(F.col("id").isNotNull())
     # Ascending with NULL last: a NULL sorts after every value because its
     # is-NULL flag (true) is greater than false.
-    tie = F.struct(
-        *[e for c in _TIE_BREAK for e in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))],
-        *[F.col(c) for c in _NEWER_FIRST],
-    )
-    pick = cand.groupBy("id").agg(F.min(tie).alias("_p"))
+    tie = F.struct(*[e for c in _TIE_BREAK for e in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))])
+    settled = rows.groupBy("id", *_NEWER_FIRST).agg(F.min(tie).alias("_tie"))
+    newest = F.struct(*_NEWER_FIRST, *[F.col(f"_tie.{c}").alias(c) for c in _TIE_BREAK])
+    pick = settled.groupBy("id").agg(F.max(newest).alias("_p"))
     return pick.select("id", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS[1:]])
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.columns import parent_question_id
-
 # Rules in the order they are checked, and the reason a row that passes all gets.
 ANSWER_RULES = ["no_owner", "bad_parent", "wrong_type", "no_score"]
 OK = "ok"
@@ -16,7 +14,7 @@ def answer_reason() -> Column:
     """The first broken rule of an answer row, or ``'ok'``."""
     return (
         F.when(F.col("owner_user_id").isNull(), F.lit("no_owner"))
-        .when(parent_question_id("parent_id").isNull(), F.lit("bad_parent"))
+        .when(~F.coalesce(F.trim("parent_id").rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_parent"))
         .when(~F.coalesce(F.col("post_type_id") == 2, F.lit(False)), F.lit("wrong_type"))
         .when(F.col("score").isNull(), F.lit("no_score"))
         .otherwise(F.lit(OK))

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import utc_day
-from forumlens.operators.sizing import bounded_broadcast
 
 
 def vote_type_counts(votes: DataFrame, vote_types: DataFrame) -> DataFrame:
     """Per vote type (NULL one group): name, distinct vote ids and rows.
 
     Votes are reduced to one row per (type, vote id) before counting, so the
-    distinct count needs no second expansion.  The type table is a small
-    fixed lookup; it is broadcast only after its size is checked.
+    distinct count needs no second expansion.
     """
     per_vote = votes.groupBy("vote_type_id", "id").agg(F.count(F.lit(1)).alias("_rows"))
     per_type = per_vote.groupBy("vote_type_id").agg(
         F.count("id").alias("votes"), F.sum("_rows").cast("bigint").alias("vote_rows")
     )
     names = vote_types.select(F.col("id").alias("vote_type_id"), "name")
-    return per_type.join(bounded_broadcast(names), "vote_type_id", "left").select(
+    return per_type.join(names, "vote_type_id", "left").select(
         "vote_type_id", "name", "votes", "vote_rows"
     )
 

@@ -22,6 +22,7 @@ from forumlens.sources.csvfiles import read_csv_inferred, read_csv_positional, w
 from forumlens.sources.delimited import read_lines, write_delimited
 from forumlens.sources.folders import latest_version_folder, new_version_folder
 from forumlens.sources.versioned import KeyedTable
+from forumlens.workspace import checkpointed
 
 
 def acceptance_rate_stored(answers: DataFrame, questions: DataFrame, database: str) -> DataFrame:
@@ -46,14 +47,14 @@ def answer_totals_table(answers: DataFrame, table: str) -> DataFrame:
 
 def most_viewed_users_report(users: DataFrame, folder: str, k: int = 100) -> DataFrame:
     """Top ``k`` users by views, written as headerless tab-delimited text to ``folder``."""
-    top = us.most_viewed_users(users, k)
+    top = checkpointed(us.most_viewed_users(users, k))
     write_delimited(top, folder, sep="\t", mode="error")
     return top
 
 
 def most_valuable_users_report(users: DataFrame, folder: str, k: int = 100) -> DataFrame:
     """Top ``k`` users by reputation, written as headerless comma-delimited text to ``folder``."""
-    top = us.most_valuable_users(users, k)
+    top = checkpointed(us.most_valuable_users(users, k))
     write_delimited(top, folder, sep=",", mode="error")
     return top
 
@@ -66,6 +67,7 @@ def export_top_users_text(users: DataFrame, folder: str, k: int = 100) -> DataFr
 
 def spam_pairs_report(pairs: DataFrame, folder: str) -> DataFrame:
     """Write (post_id, user_id) pairs as tab-delimited text to a new ``folder``."""
+    pairs = checkpointed(pairs)  # written and returned, but worked out once
     write_delimited(pairs, folder, sep="\t", mode="error")
     return pairs
 
@@ -80,14 +82,15 @@ def tag_counts_report(spark: SparkSession, export: str, out_folder: str) -> Data
     as ordered part files, each with the header.
     """
     cells = read_csv_positional(spark, export, encoding="ISO-8859-1").select(F.col("_c3").alias("tags"))
-    counts = tg.tag_counts(cells)
+    counts = checkpointed(tg.tag_counts(cells))
     write_csv(counts, new_version_folder(out_folder))
     return counts
 
 
 def top_tags_from_csv(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent cells read back from the newest tag-count CSV under ``folder``."""
-    return tg.top_tags(read_csv_inferred(spark, latest_version_folder(spark, folder)), k)
+    # Cells that are all numbers would be read as such.
+    return tg.top_tags(read_csv_inferred(spark, latest_version_folder(spark, folder), texts=["tags"]), k)
 
 
 def validate_answers(answers: DataFrame, valid_table: str, quarantine_table: str) -> DataFrame:
@@ -115,7 +118,7 @@ def question_plain_text(questions: DataFrame, table: str, buckets: int | None =
     as one file.
     """
     n = buckets or partitions_for(questions)
-    plain = questions.dropDuplicates(["id"]).select("id", html_to_text("body").alias("plain"))
+    plain = questions.select("id", html_to_text("body").alias("plain")).dropDuplicates(["id"])
     (
         plain.repartition(n, "id")
         .write.mode("error")

@@ -36,12 +36,15 @@ from pyspark.sql import functions as F
 from forumlens.functions.columns import keyed_bucket
 from forumlens.functions.html import HtmlToText
 from forumlens.functions.text import TOKEN_GAPS, english_stop_words
+from forumlens.operators.sizing import partitions_for
+from forumlens.operators.text_features import term_runs, vocabulary
 from forumlens.sources.folders import PREFIX as VERSION_PREFIX
-from forumlens.sources.folders import new_version_folder
+from forumlens.sources.folders import new_version_folder, path_exists
 
 SPLIT_SEED = 100
 TRAIN_BUCKETS = 75  # buckets 0..74 of 100 train, 75..99 are held out
 FOREST_SEED = 100
+FOREST_PARTITION_BYTES = 16 * 1024 * 1024  # of stored posts for each partition that the forest reads
 
 
 def labelled_posts(posts: DataFrame) -> DataFrame:
@@ -104,18 +107,9 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
 
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
         col = self.getInputCol()
-        terms = dataset.select(F.explode(F.array_distinct(F.col(col))).alias("term")).groupBy("term").agg(
-            F.count(F.lit(1)).alias("doc_freq")
-        )
-        totals = dataset.select(F.explode(F.col(col)).alias("term")).groupBy("term").agg(
-            F.count(F.lit(1)).alias("term_count")
-        )
-        kept = (
-            terms.where(F.col("doc_freq") >= self.getOrDefault(self.minDF))
-            .join(totals, "term")
-            .orderBy(F.col("term_count").desc(), F.col("term").asc())
-            .limit(self.getOrDefault(self.vocabSize))
-        )
+        terms = dataset.select(F.inline(term_runs(F.col(col))))
+        kept = vocabulary(terms, self.getOrDefault(self.minDF), self.getOrDefault(self.vocabSize))
+        kept = kept.orderBy(F.col("term_count").desc(), F.col("term").asc())
         vocab = [r.term for r in kept.select("term").collect()]
         return CountVectorizerModel.from_vocabulary(vocab, inputCol=col, outputCol=self.getOutputCol())
 
@@ -136,13 +130,19 @@ def fit_tagger(
     works; its labels decode the forest's prediction.
     """
     words = list(english_stop_words() if stop_words is None else stop_words)
-    rows = train.select("post", "tags")
-    # Every fitting pass, the forest's included, runs one task per partition:
-    # a small export that arrives as one file is spread over the cluster's
-    # cores first.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    reading = Pipeline(
+        stages=[
+            HtmlToText(inputCol="post", outputCol="plain"),
+            RegexTokenizer(inputCol="plain", outputCol="words", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
+            StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=words, caseSensitive=False),
+        ]
+    ).fit(train)
+    # The forest draws its samples by partition and row.  Partitions that follow from the data's size and
+    # content, in a fixed order, give the same model on any cluster.
+    parts = partitions_for(train, FOREST_PARTITION_BYTES)
+    rows = reading.transform(train.select("post", "tags")).select("post", "filtered", "tags")
+    rows = rows.repartition(parts, "post", "tags").sortWithinPartitions("post", "tags").select("filtered", "tags")
+    # Every fitting pass reads the tokens, never the HTML again.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
@@ -150,9 +150,6 @@ def fit_tagger(
         labelled = indexer.transform(rows)
         feature_model = Pipeline(
             stages=[
-                HtmlToText(inputCol="post", outputCol="plain"),
-                RegexTokenizer(inputCol="plain", outputCol="words", pattern=TOKEN_GAPS, gaps=True, toLowercase=True),
-                StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=words, caseSensitive=False),
                 RankedVocabulary(inputCol="filtered", outputCol="counts", minDF=min_df, vocabSize=vocab_size),
                 IDF(inputCol="counts", outputCol="features"),
             ]
@@ -170,7 +167,7 @@ def fit_tagger(
             seed=seed,
         ).fit(features)
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
-        return PipelineModel(stages=[*feature_model.stages, forest, decoder])
+        return PipelineModel(stages=[*reading.stages, *feature_model.stages, forest, decoder])
     finally:
         if features is not None:
             features.unpersist()
@@ -195,6 +192,16 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(_latest_model(spark, folder))
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether a complete model is saved under ``folder``."""
+    if not path_exists(spark, folder):
+        return False
+    try:
+        return bool(_latest_model(spark, folder))
+    except FileNotFoundError:
+        return False
+
+
 def _latest_model(spark, folder: str) -> str:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)

@@ -61,9 +61,9 @@ def read_csv_positional(
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV taking names from the header and inferring column types."""
-    return (
+def read_csv_inferred(spark: SparkSession, path: str, texts: list[str] | None = None) -> DataFrame:
+    """Read CSV taking names from the header and inferring column types, except for the columns ``texts``."""
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("multiLine", True)
@@ -71,8 +71,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    found = reader.csv(path)
+    if not texts:
+        return found
+    types = [f"`{name}` {'string' if name in texts else kind}" for name, kind in found.dtypes]
+    return reader.schema(", ".join(types)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:

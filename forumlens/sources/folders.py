@@ -21,6 +21,11 @@ def new_version_folder(base: str) -> str:
     return f"{base.rstrip('/')}/{PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def latest_version_folder(spark: SparkSession, base: str) -> str:
     """The newest complete version folder under ``base``."""
     jvm = spark.sparkContext._jvm

@@ -13,32 +13,77 @@ table it updates.  Every ``snapshot_every`` batches the whole current table
 is written as that batch's version and marked in ``<path>/_snapshots``;
 reads start at the latest snapshot, so their cost stops growing with the
 number of batches.  Older versions are left in place.
+
+A stream with a new checkpoint counts its batches from 0 again.  A table opened
+with that checkpoint therefore adds an offset: its versions follow those that
+were stored before, and the offset is kept in ``<path>/_streams`` so that the
+stream finds it after a restart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from forumlens.sources.folders import path_exists
 
 VERSION = "version"
 SNAPSHOTS = "_snapshots"
+STREAMS = "_streams"
+
+
+def without_keys(df: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys are not in ``known``; a NULL key equals a NULL key."""
+    other = known.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
+    return df.join(other, _same(keys), "left_anti")
+
+
+def _same(keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys])
 
 
 class KeyedTable:
     """A table of rows unique by ``keys``, stored as versions under ``path``."""
 
     def __init__(
-        self, path: str, keys: list[str], columns: list[str] | None = None, snapshot_every: int = 64
+        self,
+        path: str,
+        keys: list[str],
+        columns: list[str] | None = None,
+        snapshot_every: int = 64,
+        checkpoint: str | None = None,
     ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.columns = columns
         self.snapshot_every = snapshot_every
+        self.offset = self._offset_of(checkpoint) if checkpoint else 0
+
+    def _offset_of(self, checkpoint: str) -> int:
+        """Version of the stream's batch 0: after all stored ones when its checkpoint is new."""
+        spark = SparkSession.active()
+        name = hashlib.md5(checkpoint.rstrip("/").encode()).hexdigest()
+        folder, fs = self._fs(spark, f"{STREAMS}/{name}")
+        if path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and fs.exists(folder):
+            return max(int(st.getPath().getName()) for st in fs.listStatus(folder))
+        offset = self.next_version(spark)
+        fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, str(offset)))
+        return offset
+
+    def next_version(self, spark: SparkSession) -> int:
+        """The version after the highest stored one, 0 for a new table."""
+        folder, fs = self._fs(spark, "")
+        if not fs.exists(folder):
+            return 0
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        return max([int(n.removeprefix(f"{VERSION}=")) + 1 for n in names if n.startswith(f"{VERSION}=")], default=0)
 
-    def _fs(self, spark: SparkSession):
+    def _fs(self, spark: SparkSession, name: str = SNAPSHOTS):
         jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{SNAPSHOTS}")
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def snapshots(self, spark: SparkSession) -> list[int]:
@@ -49,10 +94,10 @@ class KeyedTable:
         return sorted(int(st.getPath().getName()) for st in fs.listStatus(folder))
 
     def _raw(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        try:
-            raw = spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
+        if not self.next_version(spark):
             return None
+        below = None if below is None else self.offset + below
+        raw = spark.read.option("basePath", self.path).parquet(self.path)
         start = [v for v in self.snapshots(spark) if below is None or v < below]
         if start:
             raw = raw.where(F.col(VERSION) >= start[-1])
@@ -94,11 +139,11 @@ class KeyedTable:
         Every ``snapshot_every``-th version holds the whole table: the rows
         stored before it, with ``df`` replacing the rows of its keys.
         """
-        version = int(version)
+        below, version = int(version), self.offset + int(version)
         if self.snapshot_every and version and version % self.snapshot_every == 0:
-            stored = self.read(df.sparkSession, below=version)
+            stored = self.read(df.sparkSession, below=below)
             if stored is not None:
-                kept = stored.join(df.select(*self.keys).distinct(), self.keys, "left_anti")
+                kept = without_keys(stored, df.select(*self.keys).distinct(), self.keys)
                 df = kept.select(*df.columns).unionByName(df)
             df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
             folder, fs = self._fs(df.sparkSession)
@@ -117,6 +162,6 @@ class KeyedTable:
         raw = self._raw(batch.sparkSession, below=version)
         if raw is None:
             return None
-        touched = batch.select(*self.keys).distinct()
-        return self._latest(raw.join(touched, self.keys, "left_semi"))
+        touched = batch.select(*[F.col(k).alias(f"_known_{k}") for k in self.keys]).distinct()
+        return self._latest(raw.join(touched, _same(self.keys), "left_semi"))
 

@@ -21,10 +21,9 @@ from forumlens.functions.columns import percent, utc_day
 from forumlens.operators.spam import expand_pairs, known_user_comments
 from forumlens.operators.tags import tag_cell
 from forumlens.operators.users import PROFILE_COLUMNS, merge_profiles
-from forumlens.operators.sizing import bounded_broadcast
 from forumlens.schemas import NO_USER, SPAM_VOTE_TYPE
 from forumlens.sources.folders import new_version_folder
-from forumlens.sources.versioned import KeyedTable
+from forumlens.sources.versioned import KeyedTable, without_keys
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -108,7 +107,7 @@ def start_tag_counts(
     counts = questions.select(tag_cell("tags").alias("tags")).groupBy("tags").agg(
         F.count(F.lit(1)).alias("counts")
     )
-    table = KeyedTable(table_path, ["tags"])
+    table = KeyedTable(table_path, ["tags"], checkpoint=checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
     return _start(writer, checkpoint, available_now)
 
@@ -132,7 +131,7 @@ def start_vote_counts_daily(
         F.count(F.lit(1)).alias("votes"),
         F.sum((F.col("vote_type_id") == SPAM_VOTE_TYPE).cast("int")).alias("spam_votes"),
     )
-    table = KeyedTable(table_path, ["post_id", "day"])
+    table = KeyedTable(table_path, ["post_id", "day"], checkpoint=checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
     return _start(writer, checkpoint, available_now)
 
@@ -191,7 +190,7 @@ def start_spam_votes_daily(
     counts = spam.groupBy(utc_day("creation_date").alias("day"), "post_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    table = KeyedTable(table_path, ["day", "post_id"])
+    table = KeyedTable(table_path, ["day", "post_id"], checkpoint=checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
     return _start(writer, checkpoint, available_now)
 
@@ -210,7 +209,7 @@ def start_comment_counts(
     use_rocksdb_state(comments.sparkSession)
     once = comments.dropDuplicates(["id"])
     counts = once.groupBy("post_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    table = KeyedTable(table_path, ["post_id", "user_id"])
+    table = KeyedTable(table_path, ["post_id", "user_id"], checkpoint=checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
     return _start(writer, checkpoint, available_now)
 
@@ -238,13 +237,13 @@ def start_comments_ingest(
     streaming state is kept: the table itself is the record of what was
     stored, so a fresh checkpoint never stores an id twice either.
     """
-    table = KeyedTable(table_path, ["id"])
+    table = KeyedTable(table_path, ["id"], checkpoint=checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["id"])
         stored = table.stored_keys(batch.sparkSession, below=batch_id)
         if stored is not None:
-            new = new.join(stored, "id", "left_anti")
+            new = without_keys(new, stored, ["id"])
         table.write_version(new.select(*batch.columns), batch_id)
 
     writer = comments.writeStream.foreachBatch(write)
@@ -264,7 +263,7 @@ def start_profiles_merge(
     stored profile; an older snapshot never replaces a newer one, whatever
     the arrival order.
     """
-    table = KeyedTable(table_path, ["id"], PROFILE_COLUMNS)
+    table = KeyedTable(table_path, ["id"], PROFILE_COLUMNS, checkpoint=checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = table.current_for(batch, batch_id)
@@ -290,10 +289,10 @@ def start_votes_ingest(
     Under ``root``: ``votes`` (ok votes, one per id), ``quarantine`` (every
     bad row with its reason) and ``reasons`` (running rows read per reason).
     """
-    stored = KeyedTable(f"{root}/votes", ["id"])
+    stored = KeyedTable(f"{root}/votes", ["id"], checkpoint=checkpoint)
     quarantine = f"{root}/quarantine"
-    reasons = KeyedTable(f"{root}/reasons", ["reason"])
-    types = bounded_broadcast(vote_types.select(F.col("id").alias("vote_type_id"), F.lit(True).alias("_known")))
+    reasons = KeyedTable(f"{root}/reasons", ["reason"], checkpoint=checkpoint)
+    types = vote_types.select(F.col("id").alias("vote_type_id"), F.lit(True).alias("_known"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = batch.join(types, "vote_type_id", "left").withColumn(
@@ -307,10 +306,10 @@ def start_votes_ingest(
             ok = checked.where(F.col("reason") == "ok").drop("reason").dropDuplicates(["id"])
             before = stored.stored_keys(batch.sparkSession, below=batch_id)
             if before is not None:
-                ok = ok.join(before, "id", "left_anti")
+                ok = without_keys(ok, before, ["id"])
             stored.write_version(ok, batch_id)
             checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
-                f"{quarantine}/version={batch_id}"
+                f"{quarantine}/version={stored.offset + batch_id}"
             )
             seen = checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
             prior = reasons.read(batch.sparkSession, below=batch_id)
@@ -332,11 +331,8 @@ def read_votes_ingest(spark: SparkSession, root: str) -> DataFrame:
     rows = KeyedTable(f"{root}/reasons", ["reason"]).read(spark)
     ok = KeyedTable(f"{root}/votes", ["id"]).read(spark)
     stored_ok = ok.select(F.lit("ok").alias("reason"), "id")
-    try:
-        bad = spark.read.parquet(f"{root}/quarantine").select("reason", "id")
-        stored_ids = stored_ok.unionByName(bad)
-    except Exception:
-        stored_ids = stored_ok
+    bad = spark.read.parquet(f"{root}/quarantine").select("reason", "id")
+    stored_ids = stored_ok.unionByName(bad)
     stored = stored_ids.groupBy("reason").agg(F.count_distinct("id").alias("stored"))
     return rows.join(stored, "reason", "left").select(
         "reason", F.col("rows").cast("bigint").alias("rows"), F.coalesce("stored", F.lit(0)).alias("stored")
@@ -367,9 +363,9 @@ def start_acceptance_rate(
         F.col("accepted_answer_id").alias("answer_id"), F.lit(None).cast("bigint").alias("owner_user_id"),
         F.lit("q").alias("kind"),
     )
-    pairs_t = KeyedTable(f"{root}/answers", ["answer_id", "owner_user_id"])
-    acc_t = KeyedTable(f"{root}/accepted", ["answer_id"])
-    owners_t = KeyedTable(f"{root}/owners", ["owner_user_id"])
+    pairs_t = KeyedTable(f"{root}/answers", ["answer_id", "owner_user_id"], checkpoint=checkpoint)
+    acc_t = KeyedTable(f"{root}/accepted", ["answer_id"], checkpoint=checkpoint)
+    owners_t = KeyedTable(f"{root}/owners", ["owner_user_id"], checkpoint=checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +38,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, whatever reads it later."""
+    sc = df.sparkSession.sparkContext
+    root = shared_root(df.sparkSession)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name``."""
     return f"{shared_root(spark)}/forumlens/{name}/{uuid.uuid4().hex}"
