@@ -11,7 +11,7 @@ Words are runs of bytes other than ASCII whitespace.  A null text counts as empt
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -137,22 +137,18 @@ RULES = (
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 1_000) -> list[Rule]:
-    """``rules`` by how many texts they reject per second, tried on ``sample_rows`` rows of ``docs``."""
+def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 500) -> list[Rule]:
+    """``rules`` by how many texts they reject per second, tried on the first ``sample_rows`` rows of ``docs``.
 
-    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, bounds in ta.chunks(batch[text]):
-                for i, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    rejected = int(np.count_nonzero(rule.breaks(Texts(data, bounds))))
-                    spent = time.perf_counter() - began
-                    yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [rejected], "seconds": [spent]})
-
-    tried = docs.select(text).limit(sample_rows).mapInArrow(trial, "rule long, rejected long, seconds double")
-    rate = (F.sum("rejected") / F.greatest(F.sum("seconds"), F.lit(1e-9))).alias("rate")
-    found = {row["rule"]: row["rate"] for row in tried.groupBy("rule").agg(rate).collect()}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-found.get(i, 0), i))]
+    Spark reads no more partitions than it takes to find so many rows.
+    """
+    sample = docs.select(F.coalesce(F.col(text), F.lit(""))).limit(sample_rows).toArrow().column(0)
+    rates = []
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = sum(int(np.count_nonzero(rule.breaks(Texts(data, bounds)))) for _, data, bounds in ta.chunks(sample))
+        rates.append(rejected / max(time.perf_counter() - began, 1e-9))
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -rates[i])]
 
 
 def quality_verdict(
