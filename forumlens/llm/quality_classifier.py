@@ -6,8 +6,8 @@ do.  The weights are learned with follow-the-regularised-leader
 updates and a text's score is the sigmoid of one sparse dot product, so the
 model is a vector of a few megabytes however large the corpus is.
 
-Training takes at most ``max_rows`` labelled documents, those whose ids have
-the smallest hashes.  They are dealt to ``shards`` tasks by hash; each runs over
+Training takes at most ``max_rows`` labelled documents, chosen by the hashes of
+their ids.  They are dealt to ``shards`` tasks by hash; each runs over
 its share in hash order and the weights are averaged, so a rerun gives the same
 model.  Without any labelled document every score is 0.5.  A null text scores
 like an empty one: by the intercept alone.
@@ -71,7 +71,9 @@ def fit_quality_classifier(
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1, one row per id)."""
     order = F.xxhash64("doc_id")
     sample = labels.select(F.col("doc_id").alias("_id"), "label", order.alias("_order"))
-    sample = sample.orderBy("_order", "_id").limit(max_rows)
+    # Cut to about twice the rows first, so that no partition puts forward more than its share.
+    place = F.pmod("_order", F.lit(1 << 30)) / float(1 << 30)
+    sample = sample.where(place * labels.count() < 2 * max_rows).orderBy("_order", "_id").limit(max_rows)
     rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select(
         F.pmod("_order", F.lit(shards)).alias("shard"), "_order", "label", F.coalesce("text", F.lit("")).alias("text")
     )
