@@ -142,7 +142,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", samp
 
     Spark reads no more partitions than it takes to find so many rows.
     """
-    sample = docs.select(F.coalesce(F.col(text), F.lit(""))).limit(sample_rows).toArrow().column(0)
+    sample = pa.array([row[0] for row in docs.select(text).take(sample_rows)], pa.string())
     rates = []
     for rule in rules:
         began = time.perf_counter()
