@@ -43,3 +43,8 @@ def utc_day(ts: Column | str) -> Column:
     """Calendar date in UTC of a timestamp, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of a timestamp's calendar month in UTC."""
+    return F.trunc(utc_day(ts), "month")

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.html import html_to_text, html_to_text_exact
 from forumlens.functions.text import remove_stop_words, tokenize
-from forumlens.operators import activity, answers as ans, approx, spam, tags, text_features as tf
+from forumlens.operators import activity, answers as ans, approx, network, related, spam, tag_reports, tags, text_features as tf, threads
 from forumlens.operators import users as us
+from forumlens.operators.votes import author_vote_record as _author_vote_record
 from forumlens.operators.votes import vote_type_counts as _vote_type_counts
 from forumlens.operators.votes import vote_type_daily_trend as _vote_type_daily_trend
 from forumlens.plans import reports as rp
 from forumlens.plans import tagger as tg
 from forumlens.plans.nightly import nightly_site_reports as _nightly
+from forumlens.sources.catalog import save_table
 from forumlens.sources.tables import export_state, read_export
 from forumlens.schemas import SITE_TABLES
 from forumlens.sources.streams import read_table_stream
@@ -462,3 +464,56 @@ def user_reputation_bands(spark: SparkSession, base: str) -> DataFrame:
 def vote_type_daily_trend(spark: SparkSession, base: str) -> DataFrame:
     """Distinct votes per vote type and UTC day."""
     return _vote_type_daily_trend(_t(spark, base, "post_votes"))
+
+
+# --- tags, authors and threads ------------------------------------------------------
+
+
+def related_tags(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each two tags go together on questions."""
+    return tag_reports.related_tags(_t(spark, base, "post_questions"))
+
+
+def tag_monthly_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per tag and month: questions, their share of the site's, how many were answered and how soon."""
+    return tag_reports.tag_monthly_report(_t(spark, base, "post_questions"), _t(spark, base, "post_answers"))
+
+
+def route_open_questions(spark: SparkSession, base: str, experts_table: str | None = None) -> DataFrame:
+    """Store each tag's leading answerers as ``experts_table`` and suggest five for every open question.
+
+    Without ``experts_table`` they go to a new database for this run.
+    """
+    questions, answers = _t(spark, base, "post_questions"), _t(spark, base, "post_answers")
+    experts = tag_reports.tag_experts(questions, answers, _t(spark, base, "site_users"))
+    experts = save_table(experts, experts_table or f"`{run_database(spark, 'tag_experts')}`.tag_experts")
+    return tag_reports.route_open_questions(questions, answers, experts)
+
+
+def author_vote_record(spark: SparkSession, base: str) -> DataFrame:
+    """Votes that each user's own questions and answers received."""
+    return _author_vote_record(*[_t(spark, base, t) for t in ("post_votes", "post_questions", "post_answers")])
+
+
+def contributor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each month's new contributors who contribute in later months."""
+    return activity.contributor_retention(*[_t(spark, base, t) for t in ("post_questions", "post_answers", "post_comments")])
+
+
+def answerer_network_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Standing of users in the network of who answers whom."""
+    return network.network_rank(network.answer_links(_t(spark, base, "post_answers"), _t(spark, base, "post_questions")))
+
+
+def related_questions(spark: SparkSession, base: str) -> DataFrame:
+    """For every question, the five others with the most similar titles."""
+    return related.related_questions(_t(spark, base, "post_questions"))
+
+
+def question_threads(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Store each question with its answers and comments as a nested record in ``table``.
+
+    Without ``table`` the records go to a new database for this run.
+    """
+    records = threads.question_threads(*[_t(spark, base, t) for t in ("post_questions", "post_answers", "post_comments")])
+    return save_table(records, table or f"`{run_database(spark, 'question_threads')}`.question_threads")

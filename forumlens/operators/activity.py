@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlens.functions.columns import utc_month
 from forumlens.operators.answers import owner_answer_stats
+from forumlens.schemas import NO_USER
 
 
 def user_activity_summary(
@@ -63,3 +65,29 @@ def user_reputation_bands(summary: DataFrame) -> DataFrame:
     return bands.withColumn(
         "answer_share", F.try_divide(F.col("answers").cast("double"), F.sum("answers").over(everyone).cast("double"))
     ).orderBy(F.col("reputation_band").asc_nulls_last())
+
+
+def contributor_retention(questions: DataFrame, answers: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per cohort and months since: how many of its users contributed, and their share of the cohort.
+
+    A user's cohort is the month (UTC) of their first question, answer or comment.
+    Columns: cohort, months_since, users, share; months without any user are left out.
+
+    Contributions collapse to one row per user and month before they are shuffled, so
+    a user's list holds no more than the months that the site exists.
+    """
+    active = [
+        posts.select(F.col(user).alias("user_id"), utc_month("creation_date").alias("month")).dropna().distinct()
+        for posts, user in ((questions, "owner_user_id"), (answers, "owner_user_id"), (comments, "user_id"))
+    ]
+    active = active[0].union(active[1]).union(active[2]).where(F.col("user_id") != NO_USER)
+    months = active.groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    visits = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counted = visits.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("users"))
+    starters = F.max(F.when(F.col("cohort") == F.col("month"), F.col("users"))).over(Window.partitionBy("cohort"))
+    return counted.select(
+        "cohort",
+        F.round(F.months_between("month", "cohort")).cast("int").alias("months_since"),
+        "users",
+        (F.col("users") / starters).alias("share"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import utc_day
+from forumlens.schemas import DOWN_VOTE_TYPE, SPAM_VOTE_TYPE, UP_VOTE_TYPE
 
 
 def vote_type_counts(votes: DataFrame, vote_types: DataFrame) -> DataFrame:
@@ -34,3 +35,31 @@ def vote_type_daily_trend(votes: DataFrame) -> DataFrame:
     return votes.where(F.col("id").isNotNull()).groupBy(
         "vote_type_id", utc_day("creation_date").alias("day")
     ).agg(F.count_distinct("id").alias("votes"))
+
+
+def author_vote_record(votes: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per user with a question or answer: posts, and the votes that these received.
+
+    Columns: user_id, posts, up_votes, down_votes, spam_votes and spam_posts, the posts
+    flagged as spam at least once.  A redelivered vote counts once.  Votes are counted
+    per post before they meet the posts, so a post with very many is one row there.
+    """
+    owned = [
+        posts.select(F.col("id").alias("post_id"), F.col("owner_user_id").alias("user_id")).dropna().distinct()
+        for posts in (questions, answers)
+    ]
+    counted = {"up_votes": UP_VOTE_TYPE, "down_votes": DOWN_VOTE_TYPE, "spam_votes": SPAM_VOTE_TYPE}
+    cast = votes.where(F.col("vote_type_id").isin(*counted.values())).select("id", "post_id", "vote_type_id")
+    received = cast.dropna().distinct().groupBy("post_id").agg(
+        *[F.count_if(F.col("vote_type_id") == kind).alias(name) for name, kind in counted.items()]
+    )
+    return (
+        owned[0].union(owned[1]).distinct()
+        .join(received, "post_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted],
+            F.count_if(F.col("spam_votes") > 0).alias("spam_posts"),
+        )
+    )

@@ -71,7 +71,9 @@ SITE_TABLES = {
     "comments": COMMENTS,
 }
 
-# Vote type that flags a post as spam.
+# Vote types: for a post, against it, and flagging it as spam.
+UP_VOTE_TYPE = 2
+DOWN_VOTE_TYPE = 3
 SPAM_VOTE_TYPE = 12
 
 # Comment user id meaning "no user".
