@@ -24,6 +24,7 @@ from forumlens.operators.votes import vote_type_daily_trend as _vote_type_daily_
 from forumlens.plans import reports as rp
 from forumlens.plans import tagger as tg
 from forumlens.plans.nightly import nightly_site_reports as _nightly
+from forumlens.plans.site_reports import publish_site_reports
 from forumlens.sources.catalog import save_table
 from forumlens.sources.tables import export_state, read_export
 from forumlens.schemas import SITE_TABLES
@@ -349,6 +350,14 @@ def tagger_forest_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(tg.model_summary(model, path), "part string, value string")
 
 
+def tagger_model_selection(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Choose random forest or logistic regression by cross-validation and save the winner in ``folder``."""
+    split = tg.split_posts(_t(spark, base, "tagged_posts"))
+    scores, chosen = tg.select_tagger(split, {"forest": tg.forest(), "logistic": tg.logistic()})
+    tg.save_model(chosen, folder or run_path(spark, "selected_tagger"))
+    return scores
+
+
 # --- nightly ----------------------------------------------------------------------
 
 
@@ -517,3 +526,14 @@ def question_threads(spark: SparkSession, base: str, table: str | None = None) -
     """
     records = threads.question_threads(*[_t(spark, base, t) for t in ("post_questions", "post_answers", "post_comments")])
     return save_table(records, table or f"`{run_database(spark, 'question_threads')}`.question_threads")
+
+
+def site_reports_from_exports(
+    spark: SparkSession, base: str, database: str = "forum_site", questions: str = "question_tags.csv"
+) -> DataFrame:
+    """Load the delimited exports under ``base`` into ``database`` and publish the site's reports there.
+
+    ``questions`` is the Latin-1 question export that the tag counts come from.
+    """
+    exports = {table: f"{base.rstrip('/')}/{table}.csv" for table in SITE_TABLES}
+    return publish_site_reports(spark, database, exports, f"{base.rstrip('/')}/{questions}")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (
     IDF,
     CountVectorizerModel,
@@ -44,6 +44,8 @@ from forumlens.sources.folders import new_version_folder, path_exists
 SPLIT_SEED = 100
 TRAIN_BUCKETS = 75  # buckets 0..74 of 100 train, 75..99 are held out
 FOREST_SEED = 100
+FOLDS = 3
+FOLD_SEED = 7  # another than the split's, whose buckets the training rows share
 FOREST_PARTITION_BYTES = 16 * 1024 * 1024  # of stored posts for each partition that the forest reads
 
 
@@ -114,6 +116,18 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
         return CountVectorizerModel.from_vocabulary(vocab, inputCol=col, outputCol=self.getOutputCol())
 
 
+def forest(num_trees: int = 100, max_depth: int = 4, seed: int = FOREST_SEED) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed
+    )
+
+
+def logistic(reg_param: float = 0.05, max_iter: int = 30) -> LogisticRegression:
+    return LogisticRegression(
+        labelCol="label", featuresCol="features", family="multinomial", regParam=reg_param, maxIter=max_iter
+    )
+
+
 def fit_tagger(
     train: DataFrame,
     num_trees: int = 100,
@@ -123,11 +137,22 @@ def fit_tagger(
     vocab_size: int = 262_144,
     stop_words: list[str] | None = None,
 ) -> PipelineModel:
-    """Fit the tagger on ``train`` (post, tags); the model adds ``predicted_tag``.
+    """Fit the tagger on ``train`` (post, tags); the model adds ``predicted_tag``."""
+    return fit_taggers(train, [forest(num_trees, max_depth, seed)], min_df, vocab_size, stop_words)[0]
+
 
-    The label indexer is fitted first and kept out of the returned model, so
+def fit_taggers(
+    train: DataFrame,
+    classifiers: list[Estimator],
+    min_df: int = 5,
+    vocab_size: int = 262_144,
+    stop_words: list[str] | None = None,
+) -> list[PipelineModel]:
+    """Fit a tagger with each of ``classifiers`` on ``train``; they share labels and features.
+
+    The label indexer is fitted first and kept out of the returned models, so
     scoring rows whose tag was never seen in training (or that have none)
-    works; its labels decode the forest's prediction.
+    works; its labels decode the predictions.
     """
     words = list(english_stop_words() if stop_words is None else stop_words)
     reading = Pipeline(
@@ -154,20 +179,16 @@ def fit_tagger(
                 IDF(inputCol="counts", outputCol="features"),
             ]
         ).fit(labelled)
-        # The forest makes several passes over its input; the feature vectors
-        # are kept rather than recomputed from the HTML on every pass.
+        # Classifiers make several passes over their input; the feature vectors
+        # are kept rather than recomputed on every pass.
         features = feature_model.transform(labelled).select("features", "label").persist(
             StorageLevel.MEMORY_AND_DISK
         )
-        forest = RandomForestClassifier(
-            labelCol="label",
-            featuresCol="features",
-            numTrees=num_trees,
-            maxDepth=max_depth,
-            seed=seed,
-        ).fit(features)
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
-        return PipelineModel(stages=[*reading.stages, *feature_model.stages, forest, decoder])
+        return [
+            PipelineModel(stages=[*reading.stages, *feature_model.stages, classifier.fit(features), decoder])
+            for classifier in classifiers
+        ]
     finally:
         if features is not None:
             features.unpersist()
@@ -253,6 +274,31 @@ def weighted_f1(pred: DataFrame, label: str = "tags", prediction: str = "predict
     )
 
 
+def select_tagger(split: DataFrame, candidates: dict[str, Estimator], folds: int = FOLDS) -> tuple[DataFrame, PipelineModel]:
+    """Choose among ``candidates`` by cross-validation on the training rows of ``split``.
+
+    Returns one row per candidate (model, cv_f1, chosen, held_out_f1) and the chosen
+    tagger, fitted on all training rows.  ``cv_f1`` is the mean weighted F1 over the
+    folds, each scored by a tagger that learned everything from the others; copies of
+    a post share a fold.  The first candidate wins a tie.  A fold without rows counts
+    for nothing.
+    """
+    train = split.where("is_train").withColumn("_fold", keyed_bucket("post_id", FOLD_SEED, folds))
+    scores = {name: [] for name in candidates}
+    for fold in range(folds):
+        models = fit_taggers(train.where(F.col("_fold") != fold), list(candidates.values()))
+        for name, model in zip(candidates, models):
+            score = weighted_f1(predict(model, train.where(F.col("_fold") == fold), ["tags"])).first()["weighted_f1"]
+            scores[name] += [] if score is None else [score]
+    means = {name: sum(own) / len(own) if own else 0.0 for name, own in scores.items()}
+    best = max(means, key=means.get)
+    chosen = fit_taggers(split.where("is_train"), [candidates[best]])[0]
+    held_out = weighted_f1(predict(chosen, split.where(~F.col("is_train")), ["tags"])).first()["weighted_f1"]
+    rows = [(name, mean, name == best, held_out if name == best else None) for name, mean in means.items()]
+    table = split.sparkSession.createDataFrame(rows, "model string, cv_f1 double, chosen boolean, held_out_f1 double")
+    return table, chosen
+
+
 def baseline_f1(split: DataFrame) -> DataFrame:
     """Weighted F1 of always predicting the most frequent training tag.
 
