@@ -43,6 +43,12 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(parts, ","), F.lit(")"), path)
 
 
+def _utc(time: Column) -> Column:
+    """``time`` as WARC writes it, in UTC whatever the session's time zone."""
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(time).cast("decimal(18,6)"))
+    return F.concat(F.replace((F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str, captured: Column) -> None:
     """Write a record for each of ``pages`` (page_id, url, html) into WARC files in the new folder ``path``.
 
@@ -75,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, captured: Column) -> None:
         header("WARC-Record-ID", page_name("page_id")),
         header("WARC-Refers-To", F.when(F.col("revisit"), page_name("first"))),
         header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
-        header("WARC-Date", F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", _utc(F.col("captured"))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         header("WARC-Payload-Length", F.octet_length("payload").cast("string")),
         header("Content-Type", F.lit("application/http; msgtype=response")),
@@ -108,7 +114,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = records.select(
         number(page("WARC-Record-ID")).alias("page_id"),
         header("WARC-Target-URI").alias("url"),
-        F.to_timestamp(header("WARC-Date"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
+        F.to_timestamp(header("WARC-Date"), "yyyy-MM-dd'T'HH:mm:ssX").alias("captured"),
         header("WARC-Type").alias("record_type"),
         number(page("WARC-Refers-To")).alias("refers_to"),
         header("WARC-Payload-Length").cast("long").alias("named_bytes"),

@@ -158,6 +158,20 @@ def test_archives_give_back_every_page(spark, scratch):
     assert order == sorted(order) and order[-1][0] == "org,b)/1"
 
 
+def test_capture_times_are_utc_in_any_time_zone(spark, scratch):
+    # The second and third fall into the hour that New York's clocks repeat in November 2024.
+    seconds = [0, 1_730_611_800, 1_730_615_400, 1_710_054_000]
+    pages = table(spark, [(s, "http://a.org/", "page") for s in seconds], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(pages, scratch, F.timestamp_seconds("page_id"))
+        records = warc.read_archives(spark, scratch).select("page_id", F.unix_seconds("captured").alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(r.at for r in records) == sorted(seconds) and all(r.at == r.page_id for r in records)
+    assert "WARC-Date: 2024-11-03T05:30:00Z" in "".join(r.value for r in spark.read.text(scratch).collect())
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(6)
     sizes = {"a": 40, "b": 4, None: 9, "": 3, "c": 0}  # documents per source
