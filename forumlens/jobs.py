@@ -344,7 +344,7 @@ def score_untagged_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tagger_forest_model(spark: SparkSession, base: str) -> DataFrame:
-    """What the saved tagger holds: labels, vocabulary size, trees, nodes."""
+    """What the saved tagger holds: labels, the vocabulary with its weights, and the trees."""
     path = _model_path(spark, base)
     model = _saved_model(spark, base)
     return spark.createDataFrame(tg.model_summary(model, path), "part string, value string")

@@ -24,6 +24,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (
     IDF,
     CountVectorizerModel,
+    IDFModel,
     IndexToString,
     RegexTokenizer,
     StopWordsRemover,
@@ -319,11 +320,14 @@ def confusion_counts(pred: DataFrame) -> DataFrame:
 
 
 def model_summary(model: PipelineModel, path: str) -> list[tuple[str, str]]:
-    """What the fitted tagger holds, as (part, value) pairs."""
+    """What the fitted tagger holds, as (part, value) pairs: totals, each term's weight, each tree's rules."""
     stages = model.stages
     vocab = next(s for s in stages if isinstance(s, CountVectorizerModel))
     forest = next(s for s in stages if hasattr(s, "trees"))
     decoder = next(s for s in stages if isinstance(s, IndexToString))
+    weights = next(s for s in stages if isinstance(s, IDFModel)).idf.toArray()
+    terms = [(f"term {term}", str(float(weight))) for term, weight in zip(vocab.vocabulary, weights)]
+    trees = [(f"tree {number}", tree.toDebugString) for number, tree in enumerate(forest.trees)]
     return [
         ("path", path),
         ("labels", "|".join(decoder.getLabels())),
@@ -332,4 +336,6 @@ def model_summary(model: PipelineModel, path: str) -> list[tuple[str, str]]:
         ("trees", str(forest.getNumTrees)),
         ("max_depth", str(forest.getOrDefault("maxDepth"))),
         ("total_nodes", str(forest.totalNumNodes)),
+        *terms,
+        *trees,
     ]

@@ -82,6 +82,8 @@ def test_saved_model_scores_untagged_posts(spark, fitted):
     scored = jobs.score_untagged_posts(spark, base).collect()
     assert len(scored) == untagged
     summary = dict(jobs.tagger_forest_model(spark, base).collect())
+    assert sum(part.startswith("term ") for part in summary) == int(summary["vocabulary_size"]) > 0
+    assert sum(part.startswith("tree ") for part in summary) == int(summary["trees"])
     assert summary["trees"] == "100" and summary["max_depth"] == "4"
 
 
