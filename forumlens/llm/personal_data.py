@@ -87,7 +87,7 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+        r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-]|\.[0-9])",
         lambda m: F.lit(True),
         0.3,
         "tel|phone|call|mobile|fax",
@@ -104,6 +104,7 @@ BASE_KINDS = tuple(k.name for k in KINDS[:4])
 
 _SPANS = "array<struct<start: int, rank: int, end: int, score: double>>"
 _BLOCK = 256
+_NEIGHBOURS = CONTEXT_CHARS // 2  # matches that can lie within the context, as each has at least two characters
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -153,12 +154,25 @@ def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
                 (ends[i] - F.length(m)).alias("start"),
                 F.lit(rank).alias("rank"),
                 ends[i].alias("end"),
-                F.when(kind.confirm(m), score(gaps, i)).otherwise(0.0).alias("score"),
+                F.when(kind.confirm(m), score(found, gaps, i)).otherwise(0.0).alias("score"),
             )),
         ))
 
-    def score(gaps: Column, i: Column) -> Column:
-        near = F.concat_ws(" ", F.right(gaps[i], F.lit(CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)))
+    def score(found: Column, gaps: Column, i: Column) -> Column:
+        first = F.greatest(i - _NEIGHBOURS, F.lit(0))
+        earlier = F.zip_with(
+            F.slice(gaps, first + 1, i - first),
+            F.slice(found, first + 1, i - first),
+            lambda g, m: F.concat(F.right(g, F.lit(CONTEXT_CHARS)), m),
+        )
+        later = F.zip_with(
+            F.slice(found, i + 2, F.lit(_NEIGHBOURS)),
+            F.slice(gaps, i + 3, F.lit(_NEIGHBOURS)),
+            lambda m, g: F.concat(m, F.left(g, F.lit(CONTEXT_CHARS))),
+        )
+        before = F.right(F.concat(F.array_join(earlier, ""), gaps[i]), F.lit(CONTEXT_CHARS))
+        after = F.left(F.concat(gaps[i + 1], F.array_join(later, "")), F.lit(CONTEXT_CHARS))
+        near = F.concat_ws(" ", before, after)
         bonus = F.when(near.rlike(rf"(?i)\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
         return F.least(F.lit(kind.score) + bonus, F.lit(1.0))
 
