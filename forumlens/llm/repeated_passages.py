@@ -233,14 +233,16 @@ def repeated_stretches(
     whole = counted.where("times > 1").select("anchor", "segment", F.lit(0).cast("long").alias("low"), F.col("size").alias("high"))
 
     mixed = stored(counted.groupBy("anchor").count().where("count > 1"), "shared_anchors")
+    crowded = mixed.where(F.col("count") > max_segments).select("anchor")
     cut = _segment_texts(texts, mixed.where(F.col("count") <= max_segments), length, gram)
+    # A crowded anchor can share its mark with another.  There are few, so they are sorted out before any shuffle.
+    cut = cut.join(F.broadcast(crowded), "anchor", "left_anti")
     groups = cut.groupBy("anchor").agg(F.collect_set(F.struct("segment", "before", "bytes")).alias("segments"))
     spans = whole.unionByName(
         groups.where(F.size("segments") > 1).mapInArrow(
             _repeats_by_suffix_array(length), "anchor long, segment long, low long, high long"
         )
     )
-    crowded = mixed.where(F.col("count") > max_segments).select("anchor")
     if not crowded.isEmpty():
         own = _segment_texts(texts, crowded, length, gram).join(crowded, "anchor", "left_semi")
         spans = spans.unionByName(_repeats_by_windows(own, length))

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -106,6 +107,32 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, max_segments):
     assert [tuple(r)[1:] for r in cut.select("doc.doc_id", *names).orderBy("doc_id").collect()] == without_repeats(rows, 40)
 
 
+def test_crowded_anchors_are_never_gathered(spark, monkeypatch):
+    by_suffix_array = repeated_passages._repeats_by_suffix_array
+
+    def guarded(length):
+        scan = by_suffix_array(length)
+
+        def check(batches):
+            for batch in batches:
+                assert max(map(len, batch["segments"].to_pylist()), default=0) <= 5
+                yield from scan([batch])
+
+        return check
+
+    monkeypatch.setattr(repeated_passages, "_repeats_by_suffix_array", guarded)
+    # Every anchor has the mark of another one.
+    marks = np.full((1 << repeated_passages.MARK_BITS) // 8, 255, dtype=np.uint8)
+    monkeypatch.setattr(repeated_passages, "_marks", lambda anchors: marks)
+    rnd = random.Random(7)
+    noise = lambda: "".join(rnd.choice("abcdefgh") for _ in range(60))
+    common, rare = noise(), noise()
+    rows = [noise() + common + noise() for _ in range(30)] + [noise() + rare + noise() for _ in range(3)]
+    cut = repeated_passages.remove_repeated_passages(table(spark, list(enumerate(rows))), 40, 5)
+    names = [F.col(f"cut.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
+    assert [tuple(r)[1:] for r in cut.select("doc.doc_id", *names).orderBy("doc_id").collect()] == without_repeats(rows, 40)
+
+
 def test_benchmark_items_are_found_as_they_are_and_edited(spark):
     rnd = random.Random(4)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(4)) for _ in range(500)]
