@@ -3,7 +3,7 @@
 ``STAGES`` lists the stages in order.  Each takes the session, the documents that the
 stage before it kept, and the folder with the other tables (``labels``,
 ``benchmark``).  All but the last return documents with the columns that they came
-with; the last adds how many words of each document the mix takes.
+with; the last returns the mix, piece by piece in training order.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, with the number of words that a mix of the sources by weight takes from each."""
-    return mix_sources(docs, docs.columns)
+    """The texts of a mix of the sources by weight, in its order, with ``n_chars`` adapted."""
+    return mix_sources(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [

@@ -19,7 +19,7 @@ from forumlens.llm.language_id import fit_language_model, language
 from forumlens.llm.personal_data import BASE_KINDS, personal_data, spans_text
 from forumlens.llm.quality_classifier import QualityModel, fit_quality_classifier, quality_score
 from forumlens.llm.repeated_passages import remove_repeated_passages
-from forumlens.llm.source_mixing import mix_sources
+from forumlens.llm.source_mixing import words_taken
 from forumlens.llm.storage import stored
 from forumlens.llm.toxicity import fit_toxicity_model, toxicity
 from forumlens.sources.tables import read_export
@@ -96,8 +96,8 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Words that a mix of all sources by weight takes from every document."""
-    return mix_sources(read_export(spark, base, "documents"), ["doc_id"])
+    """Mix all sources by weight, and count the words that the mix has from every document."""
+    return words_taken(read_export(spark, base, "documents"), ["doc_id"])
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -15,15 +15,21 @@ ids and texts, so a rerun gives the same mix.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlens.llm import textarrays as ta
 from forumlens.llm.storage import stored
 
 BLOCK_WORDS = 2_048
 MAX_EPOCHS = 3
 PARTS = 4_096  # parts into which the stream of a source is cut, so that no task holds a whole source
 
+PIECE_COLUMNS = ("slot", "place", "first_word", "words")
+_PIECES = "array<struct<slot: long, place: long, first_word: long, words: long, text: string>>"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -120,13 +126,36 @@ def mixing_schedule(streams: DataFrame, targets: DataFrame, block_words: int = B
     return pieces.join(ranked, ["key", "block"]).select("slot", "place", "key", "row", "first_word", "words")
 
 
-def mix_sources(docs: DataFrame, keep: list[str], block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs``, with ``size``, ``source_size``, ``target`` and ``taken``.
+def _cut(text: Column, pieces: Column) -> Column:
+    """``pieces`` (slot, place, first_word, words) with their ``text``, from the first word up to the next piece's.
 
-    ``taken`` counts the words that the mix takes from the row, repeats included.
-    Columns of ``docs`` with one of these four names are left out.
+    The pieces of a whole text, joined, give that text with all its whitespace.
     """
-    keep = [c for c in keep if c not in ("size", "source_size", "target", "taken")]
+
+    @F.arrow_udf(_PIECES)
+    def cut(texts: pa.Array, pieces: pa.Array) -> pa.Array:
+        flat, sizes = pieces.flatten(), pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        first, count = (flat.field(name).to_numpy() for name in ("first_word", "words"))
+        out = []
+        for row, data, bounds in ta.chunks(texts):
+            starts, _, ranges = ta.word_spans(data, bounds)
+            own = slice(*np.searchsorted(owner, [row, row + len(bounds) - 1]))
+            text = owner[own] - row
+            begin, end = ranges[text] + first[own], ranges[text] + first[own] + count[own]
+            starts = np.append(starts, len(data))
+            low = np.where(first[own] == 0, bounds[text], starts[begin])
+            high = np.where(end == ranges[text + 1], bounds[text + 1], starts[end])
+            out += [data[a:b].tobytes().decode() for a, b in zip(low, high)]
+        fields = [flat.field(name) for name in ("slot", "place", "first_word", "words")]
+        made = pa.StructArray.from_arrays([*fields, pa.array(out, pa.string())], [*PIECE_COLUMNS, "text"])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), made)
+
+    return cut(text, pieces)
+
+
+def _mixed(docs: DataFrame, keep: list[str], block_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(row, key, size, doc) of every document, the sources' targets, and (row, doc, piece) of the mix in any order."""
     rows = stored(
         docs.select(
             F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
@@ -134,6 +163,7 @@ def mix_sources(docs: DataFrame, keep: list[str], block_words: int = BLOCK_WORDS
             _key(F.col("source")).alias("key"),
             word_count(F.col("text")).alias("size"),
             F.xxhash64("doc_id", "text").alias("order"),
+            "text",
         ),
         "mixed_documents",
     )
@@ -142,8 +172,38 @@ def mix_sources(docs: DataFrame, keep: list[str], block_words: int = BLOCK_WORDS
     # Unsigned parts and signed hashes rise together within a part, which is all that is needed.
     streams = stored(_running_total(slim, "size", ["key"], part, ["order", "row"], "begin"), "source_streams")
     targets = stored(source_targets(slim), "source_targets")
-    taken = mixing_schedule(streams, targets, block_words).groupBy("row").agg(F.sum("words").alias("taken"))
-    known = slim.select("row", "key", "size").join(targets, "key").join(taken, "row", "left")
+    # One row per document meets its text, so that a long text is not copied for each of its pieces.
+    schedule = mixing_schedule(streams, targets, block_words)
+    pieces = stored(schedule.groupBy("row").agg(F.collect_list(F.struct(*PIECE_COLUMNS)).alias("pieces")), "scheduled_pieces")
+    cut = rows.join(pieces, "row").select("row", "doc", F.explode(_cut(F.col("text"), F.col("pieces"))).alias("piece"))
+    return rows.select("row", "key", "size", "doc"), targets, cut
+
+
+def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix itself, in order: a row for each piece of a document, with the document's columns.
+
+    ``text`` is the piece's text.  ``slot`` is its block's place in the mix and ``place``
+    orders the pieces of a block; ``first_word`` and ``words`` tell which words of the
+    document it has.  Documents that the mix repeats come again, and those that it
+    leaves out do not come.  Columns of ``docs`` with one of these four names are left out.
+    """
+    keep = [c for c in docs.columns if c not in (*PIECE_COLUMNS, "text")]
+    _, _, pieces = _mixed(docs, keep, block_words)
+    columns = [F.col("piece.text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c not in PIECE_COLUMNS]
+    pieces = pieces.orderBy("piece.slot", "piece.place")
+    return pieces.select(*[F.col(f"piece.{c}") for c in PIECE_COLUMNS], *columns)
+
+
+def words_taken(docs: DataFrame, keep: list[str], block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs``, with ``size``, ``source_size``, ``target`` and ``taken``.
+
+    ``taken`` counts the words that the mix has from the row, repeats included.
+    Columns of ``docs`` with one of these four names are left out.
+    """
+    keep = [c for c in keep if c not in ("size", "source_size", "target", "taken")]
+    rows, targets, pieces = _mixed(docs, keep, block_words)
+    taken = pieces.groupBy("row").agg(F.sum(word_count(F.col("piece.text"))).alias("taken"))
+    known = rows.select("row", "key", "size").join(targets, "key").join(taken, "row", "left")
     known = known.select("row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     return rows.select("row", "doc").join(stored(known, "taken_words"), "row").select(
         "doc.*", "size", "source_size", "target", "taken"

@@ -205,7 +205,7 @@ def test_mix_meets_its_targets(spark):
     rows = [(i, s, "w " * rnd.randrange(200)) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     rows += [(1, "a", None), (0, *rows[0][1:])]
     docs = table(spark, rows, "doc_id long, source string, text string").withColumn("size", F.lit("clash"))
-    mixed = source_mixing.mix_sources(docs, docs.columns, block_words=16).collect()
+    mixed = source_mixing.words_taken(docs, docs.columns, block_words=16).collect()
     assert len(mixed) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in mixed)
 
     total = defaultdict(int)
@@ -225,7 +225,7 @@ def test_mix_meets_its_targets(spark):
         own = [r for r in mixed if r.source == source]
         assert all(abs(r.target - target) < 1e-6 for r in own)
         assert abs(sum(r.taken for r in own) - target) <= 1
-    assert source_mixing.mix_sources(docs.limit(0), docs.columns).count() == 0
+    assert source_mixing.words_taken(docs.limit(0), docs.columns).count() == 0
 
 
 def test_every_stretch_of_the_mix_is_close_to_the_weights(spark):
@@ -234,3 +234,26 @@ def test_every_stretch_of_the_mix_is_close_to_the_weights(spark):
     slots = sorted((r.slot, r.key) for r in source_mixing.mixing_schedule(streams, targets, 10).collect())
     for start in range(0, 800, 50):
         assert abs(sum(k == "=a" for _, k in slots[start : start + 60]) - 40) <= 3
+
+
+def test_the_mix_holds_the_scheduled_texts_in_order(spark):
+    rnd = random.Random(8)
+    text = lambda: "".join(rnd.choice(["w", "é", "語", " ", " ", "\n"]) for _ in range(rnd.randrange(300)))
+    rows = [(i, "ab"[i % 10 == 0], text()) for i in range(60)] + [(60, "a", None), (61, "b", " ")]
+    docs = table(spark, rows, "doc_id long, source string, text string")
+    mix = source_mixing.mix_sources(docs, block_words=16)
+    assert mix.columns == ["slot", "place", "first_word", "words", *docs.columns]
+    mix = mix.collect()
+    assert [(r.slot, r.place) for r in mix] == sorted((r.slot, r.place) for r in mix)
+    words = lambda t: (t or "").split()
+    texts = {i: t for i, _, t in rows}
+    assert all(words(r.text) == words(texts[r.doc_id])[r.first_word : r.first_word + r.words] for r in mix)
+    taken = {r.doc_id: r.taken for r in source_mixing.words_taken(docs, ["doc_id"], block_words=16).collect()}
+    found = Counter()
+    for r in mix:
+        found[r.doc_id] += len(words(r.text))
+    assert taken == {i: found[i] for i in texts} and 0 in {taken[i] for i in texts if words(texts[i])}
+    # "b" is repeated whole, so its pieces give its texts back, with all whitespace.
+    for i in range(0, 60, 10):
+        assert "".join(r.text for r in sorted((r for r in mix if r.doc_id == i), key=lambda r: r.place)) == texts[i] * 3
+    assert source_mixing.mix_sources(docs.limit(0)).count() == 0
