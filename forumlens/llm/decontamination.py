@@ -9,8 +9,10 @@ word that matches counts 1 and one that is changed, added or missing costs 1/2.
 The benchmark is the query set.  It is held against all documents in blocks of
 bounded size; a block's seeds go to every task, so documents are never shuffled.
 
-Words are compared without case (A-Z) and ASCII punctuation.  Items of fewer than
-``SEED_WORDS`` words, and null texts, match nothing.
+Words are compared without case (A-Z) and punctuation.  In scripts that put no blanks
+between words, such as Chinese, each character counts as a word.  Items of fewer than
+``SEED_WORDS`` words match only as they are; items without words, and null texts, match
+nothing.  Items need no id.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ _MATCHES = "array<struct<item_id: long, similarity: double, last_word: long>>"
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = ta.LOWER_CASE[data]
-    starts, ends, ranges = ta.word_spans(data, bounds, ta.WORD_ONLY_CLASSES)
+    starts, ends, ranges = ta.language_word_spans(data, bounds)
     return ta.word_hashes(data, starts, ends), ranges
 
 
@@ -59,17 +61,42 @@ class _GramSet:
         return likely[found], place[found]
 
 
+class ShortItems:
+    """Items of exactly ``size`` words, too few for a seed."""
+
+    def __init__(self, size: int, words: np.ndarray, ranges: np.ndarray):
+        self.size = size
+        item = np.flatnonzero(np.diff(ranges) == size)
+        at, grams = ta.ngrams(words, ranges, size)
+        grams = grams[np.searchsorted(at, ranges[item])]
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.items = _GramSet(grams), item[order]
+        self.ranges = np.append(np.searchsorted(grams[order], self.grams.grams), len(order))
+
+    def find(self, words: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, item, last word) of the first place of each item in each text."""
+        at, grams = ta.ngrams(words, ranges, self.size)
+        hit, gram = self.grams.find(grams)
+        text = np.searchsorted(ranges, at[hit], side="right") - 1
+        _, once = np.unique(np.stack([text, gram]), axis=1, return_index=True)
+        text, gram, last = text[once], gram[once], at[hit][once] + self.size - 1 - ranges[text[once]]
+        many = np.diff(self.ranges)[gram]
+        own = np.repeat(self.ranges[gram] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        return np.repeat(text, many), self.items[own], np.repeat(last, many)
+
+
 @dataclass(frozen=True)
 class BenchmarkBlock:
     """Items of one block: their ids and words, and where each seed stands in which item."""
 
-    ids: np.ndarray
+    ids: pa.Array
     words: np.ndarray
     ranges: np.ndarray
     seeds: _GramSet
     seed_ranges: np.ndarray  # of each seed, in the two arrays below
     seed_item: np.ndarray
     seed_word: np.ndarray
+    short: tuple[ShortItems, ...]
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, similarity, last word) of every item found in a text."""
@@ -87,7 +114,12 @@ class BenchmarkBlock:
             step = (word - self.seed_word[own] - ranges[text] + size) // size
             places = np.unique(np.stack([text, item, step]), axis=1)
             text, item, similarity, last = self._aligned(words, ranges, *places)
-            out.append((first + text, item, similarity, last))
+            for items in self.short:
+                found = items.find(words, ranges)
+                text, item, last = (np.concatenate(x) for x in zip((text, item, last), found))
+                similarity = np.append(similarity, np.ones(len(found[0])))
+            order = np.lexsort((item, text))
+            out.append((first + text[order], item[order], similarity[order], last[order]))
         return tuple(np.concatenate(x) for x in zip(*out))
 
     def _aligned(self, words, ranges, text, item, step):
@@ -145,7 +177,7 @@ def _smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray
 
 def benchmark_blocks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Iterator[BenchmarkBlock]:
     """The items of ``benchmark`` (item_id, text) in blocks, with the seeds that are rare in ``docs``."""
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = -(-size // BLOCK_BYTES)
     for k in range(blocks):
@@ -171,7 +203,14 @@ def benchmark_blocks(docs: DataFrame, benchmark: DataFrame, text: str = "text")
         seed_ranges = np.searchsorted(grams[chosen], np.append(seeds.grams, np.uint64(2**64 - 1)))
         seed_ranges[-1] = len(chosen)
         yield BenchmarkBlock(
-            own["item_id"].to_numpy(), words, ranges, seeds, seed_ranges, item[chosen], at[chosen] - ranges[item[chosen]]
+            own["item_id"].combine_chunks(),
+            words,
+            ranges,
+            seeds,
+            seed_ranges,
+            item[chosen],
+            at[chosen] - ranges[item[chosen]],
+            tuple(ShortItems(size, words, ranges) for size in range(1, SEED_WORDS)),
         )
 
 
@@ -203,7 +242,7 @@ def benchmark_matches(docs: DataFrame, block: BenchmarkBlock, text: str = "text"
     def find(texts: pa.Array) -> pa.Array:
         row, item, similarity, last = shared.value.matches(texts)
         found = pa.StructArray.from_arrays(
-            [pa.array(shared.value.ids[item]), pa.array(similarity), pa.array(last)], ["item_id", "similarity", "last_word"]
+            [shared.value.ids.take(pa.array(item)), pa.array(similarity), pa.array(last)], ["item_id", "similarity", "last_word"]
         )
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), found)
 

@@ -9,7 +9,9 @@ word's bytes alone.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,42 @@ for _c in range(0x21, 0x7F):
 WORD_ONLY_CLASSES = (WORD_AND_SYMBOL_CLASSES == 1).astype(np.uint8)
 WORD_ONLY_CLASSES[:0x20] = 0
 
+# Scripts that put no blanks between words: each of their characters is a word.
+_UNSPACED = (
+    (0x0E00, 0x0EFF),  # Thai, Lao
+    (0x1000, 0x109F),  # Burmese
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x19DF),  # Tai Le, New Tai Lue
+    (0x1A20, 0x1AAF),  # Tai Tham
+    (0x2E80, 0x2FDF),  # radicals
+    (0x3005, 0x3007),
+    (0x3021, 0x312F),  # kana, Bopomofo
+    (0x31A0, 0x31BF),
+    (0x31F0, 0x31FF),
+    (0x3400, 0x4DBF),  # Chinese characters
+    (0x4E00, 0xA4CF),  # Chinese characters, Yi
+    (0xA9E0, 0xA9FF),
+    (0xAA60, 0xAADF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),  # halfwidth kana
+    (0x1AFF0, 0x1B16F),
+    (0x20000, 0x3FFFF),
+)
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    """0 for code points that separate words (punctuation, blanks, controls), 2 for those of unspaced scripts, else 1."""
+    classes = np.ones(0x110000, dtype=np.uint8)
+    for low, high in _UNSPACED:
+        classes[low : high + 1] = 2
+    # All separators lie in the first planes; the rest is Chinese characters, tags and private use.
+    classes[[c for c in range(0x20000) if unicodedata.category(chr(c)) in _SEPARATORS]] = 0
+    return classes
+
+
+_SEPARATORS = {"Pc", "Pd", "Ps", "Pe", "Pi", "Pf", "Po", "Zs", "Zl", "Zp", "Cc", "Cf"}
+
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[0x41:0x5B] += 0x20
 
@@ -100,8 +138,34 @@ def word_spans(
     Words never cross texts.  The words of text ``i`` are
     ``ranges[i]:ranges[i + 1]``.
     """
-    kind = classes[data]
-    change = np.empty(len(data) + 1, dtype=bool)
+    return _runs(classes[data], bounds)
+
+
+def language_word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_spans`` for words of any script, without punctuation.
+
+    Each character of a script that is written without blanks is a word.
+    """
+    kind = WORD_ONLY_CLASSES[data]
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        lead = data[at]
+        size = 2 + (lead >= 0xE0) + (lead >= 0xF0).astype(np.int64)
+        code = (lead & (0x7F >> size)).astype(np.int64)
+        for k in range(1, 4):
+            more = size > k
+            code[more] = code[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
+        own = _character_classes()[np.minimum(code, 0x10FFFF)]  # broken characters count as letters
+        # Neighbouring characters of unspaced scripts get different classes, 2 and 3.
+        own[own == 2] += (np.flatnonzero(own == 2) & 1).astype(np.uint8)
+        for k in range(4):
+            more = size > k
+            kind[np.minimum(at[more] + k, len(data) - 1)] = own[more]
+    return _runs(kind, bounds)
+
+
+def _runs(kind: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    change = np.empty(len(kind) + 1, dtype=bool)
     change[0] = change[-1] = True
     np.not_equal(kind[1:], kind[:-1], out=change[1:-1])
     change[bounds] = True

@@ -138,7 +138,7 @@ def test_benchmark_items_are_found_as_they_are_and_edited(spark):
     words = ["".join(rnd.choice("abcdefgh") for _ in range(4)) for _ in range(500)]
     prose = lambda n: [rnd.choice(words) for _ in range(n)]
     items = [prose(rnd.randrange(12, 50)) for _ in range(20)]
-    docs, want = [(-1, None), (-2, ""), (-3, "two words")], set()
+    docs, want = [(-1, None), (-2, ""), (-3, "two words")], {(-3, 99)}
     for i, item in enumerate(items):
         for edits in (0, len(item) // 5, len(item) // 2):
             copy = list(item)
@@ -157,6 +157,40 @@ def test_benchmark_items_are_found_as_they_are_and_edited(spark):
     assert decontamination.contaminated_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_in_any_script_of_any_length_and_without_an_id(spark):
+    items = [
+        (1, "水的沸点是多少度？在海平面上是一百度。"),
+        (2, "Photosynthesis"),
+        (3, "blue whale"),
+        (None, "which planet has the most moons"),
+        (5, "。！ ..."),
+        (6, "BLUE, whale!"),
+        (7, "東京"),
+        (8, "who wrote “the old sea” and why"),
+    ]
+    docs = {
+        "他问：水的沸点是多少度？在海平面上是一百度。然后走了": {1},
+        "他问水的沸点是多少度,在海平面上是九十度然后走了": {1},  # one character changed
+        "水在海平面上": set(),
+        "on photosynthesis, and photosynthesis again": {2},
+        "photosynthesise": set(),
+        "a blue whale; a whale, blue": {3, 6},
+        "a whale that is blue": set(),
+        "say which planet has the most moons now": {None},
+        "私は東京、京都に行く": {7},
+        "東の京": set(),
+        'tell who wrote "the old sea" and why': {8},
+        "。！ ...": set(),
+    }
+    benchmark = table(spark, items, "item_id long, text string")
+    docs_table = table(spark, list(enumerate(docs)))
+    found = decontamination.contaminated_passages(docs_table, benchmark).collect()
+    want = {(i, item) for i, own in enumerate(docs.values()) for item in own}
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
+    kept = {r.doc_id for r in decontamination.drop_contaminated(docs_table, benchmark).collect()}
+    assert kept == {i for i, own in enumerate(docs.values()) if not own}
+
+
 def test_merging_sorted_runs():
     rnd = random.Random(5)
     for count in range(12):
