@@ -11,6 +11,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +50,37 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+_handed_out: ContextVar[set[str]] = ContextVar("folders handed out", default=set())
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name``."""
-    return f"{shared_root(spark)}/forumlens/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/forumlens/{name}/{uuid.uuid4().hex}"
+    _handed_out.get().add(path)
+    return path
+
+
+def delete_run_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_path`` handed out in this run, and no other."""
+    _handed_out.get().remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Deletes, when the block ends, every folder that ``run_path`` handed out in it.
+
+    Store what the block computes in a folder obtained before it: Spark reads lazily,
+    and nothing can be read from these folders afterwards.
+    """
+    outside = _handed_out.set(set())
+    try:
+        yield
+    finally:
+        for path in list(_handed_out.get()):
+            delete_run_path(spark, path)
+        _handed_out.reset(outside)
 
 
 def database_name(prefix: str) -> str:
