@@ -1,18 +1,24 @@
 """Ready-to-run corpus jobs.
 
 Each takes a Spark session and ``base``, the folder holding ``documents``,
-``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``, and works on whole
+``labels``, ``benchmark``, ``pages`` and ``embeddings`` as ``<table>.parquet``, and works on whole
 tables and whole texts.
 """
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import quality_rules as rules
 from forumlens.llm import simhash_dedup as simhash
 from forumlens.llm import warc
+from forumlens.llm.byte_bpe import decoded, encoded, read_vocabulary
+from forumlens.llm.centroid_clusters import cluster_vectors
 from forumlens.llm.decontamination import contaminated_passages
 from forumlens.llm.labelled import agreed_labels, fold
 from forumlens.llm.language_id import fit_language_model, language
@@ -22,6 +28,7 @@ from forumlens.llm.repeated_passages import remove_repeated_passages
 from forumlens.llm.source_mixing import words_taken
 from forumlens.llm.storage import stored
 from forumlens.llm.toxicity import fit_toxicity_model, toxicity
+from forumlens.llm.vector_codes import compress_vectors
 from forumlens.sources.tables import read_export
 from forumlens.workspace import run_path
 
@@ -29,6 +36,7 @@ LABEL_FOLDS = 5
 LANGUAGE_FOLDS = 3
 KEEP_QUALITY = 0.3  # a document is kept from this quality score on
 CALL_TOXIC = 0.5
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def quality_rule_report(spark: SparkSession, base: str) -> DataFrame:
@@ -129,10 +137,58 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every document: numbers by kind, and where it stands."""
     docs = read_export(spark, base, "documents").select("doc_id", personal_data(F.col("text")).alias("spans"))
     found = docs.select("doc_id", "spans", F.filter("spans", lambda s: s["rank"] < len(BASE_KINDS)).alias("base"))
-    counts = [
-        F.size(F.filter("base", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(BASE_KINDS)
-    ]
+    number = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+    counts = [number(rank).alias(f"n_{kind}") for rank, kind in enumerate(BASE_KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans")
     )
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector as eight bytes, with what the codes lose of it and of all vectors with its label."""
+    vectors = read_export(spark, base, "embeddings")
+    found = compress_vectors(vectors, "embedding", ["vec_id", "label"], F.col("vec_id"))
+    # A null label is a label of its own.
+    by_label = found.assigned.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error"))
+    return found.assigned.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_digest(found.codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them.
+
+    ``vocabulary`` is the path of a rank file; the default lies in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    bpe = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    docs = read_export(spark, base, "documents").select("doc_id", encoded(spark, "text", bpe).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded(spark, "ids", bpe), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every vector, how far it lies from the centroid, and these distances summed up."""
+    vectors = read_export(spark, base, "embeddings")
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(vectors, "embedding", ["vec_id"], first)
+    sums = {r["cluster"]: r["total"] for r in found.assigned.groupBy("cluster").agg(F.try_sum("distance").alias("total")).collect()}
+    clusters = [(k, total, _digest(found.centroids[k])) for k, total in sums.items()]
+    by_cluster = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, centroid_sha256 string")
+    whole = None if None in sums.values() else sum(sums.values())
+    return found.assigned.join(F.broadcast(by_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(whole).cast("long").alias("inertia"), "centroid_sha256"
+    )
+
+
+def _digest(numbers: np.ndarray) -> str:
+    """SHA-256 of whole numbers in decimal, joined by commas."""
+    return sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()

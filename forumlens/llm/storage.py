@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forumlens.workspace import run_path
+from forumlens.workspace import delete_run_path, run_path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_instead(df: DataFrame, name: str, former: str | None) -> tuple[DataFrame, str]:
+    """``df`` stored like above, and its folder.  Then the folder ``former``, which ``df`` may read, is deleted."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    if former:
+        delete_run_path(df.sparkSession, former)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
