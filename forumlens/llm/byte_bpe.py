@@ -17,7 +17,7 @@ There are no special tokens: their names are ordinary text.
 from __future__ import annotations
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -31,18 +31,36 @@ from pyspark.sql import functions as F
 # The split pattern that the vocabularies' publishers state.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LEAF_BYTES = 32
+LEAF_BYTES = 4
+PLAIN_BYTES = 128  # longer stretches are merged with a heap
 DECODED_TOKENS = 4096
-REMEMBERED_PIECES = 400_000
+REMEMBERED = 200_000
 _NO_RANK = 1 << 62
 
 
-class ByteBpe(dict):
-    """A vocabulary, and the packed ids of the pieces that it met lately."""
+class _Memory(dict):
+    """Results of ``work`` by its argument.  When full, those that were not asked for lately are forgotten."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, work: Callable) -> None:
         super().__init__()
+        self.work, self.older = work, {}
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.older = self.copy()
+            self.clear()
+        found = self.older.get(key)
+        self[key] = found = self.work(key) if found is None else found
+        return found
+
+
+class ByteBpe:
+    """A vocabulary: the tokens' bytes and their ranks, which are their ids."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.pieces = _Memory(self._packed)
+        self.short = _Memory(self._merged_plainly)
 
     def __reduce__(self):
         return ByteBpe, (self.ranks,)
@@ -51,28 +69,26 @@ class ByteBpe(dict):
     def token_bytes(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        raw = piece.encode()
-        own = self.ranks.get(raw)
-        tokens = [raw] if own is not None else self.tokens(raw)
-        self[piece] = packed = b"".join(self.ranks[t].to_bytes(4, "little") for t in tokens)
-        return packed
-
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, regex.findall(SPLIT, text)))
+        return b"".join(map(self.pieces.__getitem__, regex.findall(SPLIT, text)))
+
+    def _packed(self, piece: str) -> bytes:
+        raw = piece.encode()
+        tokens = [raw] if raw in self.ranks else self.tokens(raw)
+        return b"".join([self.ranks[t].to_bytes(4, "little") for t in tokens])
 
     def tokens(self, raw: bytes) -> list[bytes]:
         """The encoding of one piece, as the bytes of its tokens."""
         if len(raw) <= LEAF_BYTES:
-            return self.merged(raw)
-        # Halves of 2^n bytes keep long runs of one character in step.
+            return self.short[raw]
+        # Halves of 2^n bytes keep long runs of one character in step, and short ones recur.
         middle = 1 << (len(raw) - 1).bit_length() - 1
         return self.joined(self.tokens(raw[:middle]), self.tokens(raw[middle:]))
 
     def joined(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
         """The encoding of two encoded neighbours' bytes."""
+        if self._stable(left[-1], right[0]):
+            return left + right
         width = 1
         while True:
             low, high = max(0, len(left) - width), min(len(right), width)
@@ -88,8 +104,9 @@ class ByteBpe(dict):
 
     def merged(self, raw: bytes) -> list[bytes]:
         """Bytes merged pair by pair: always the pair of least rank, of equal ones the first."""
-        if len(raw) > 4 * LEAF_BYTES:
-            return self._merged_by_heap(raw)
+        return self.short[raw] if len(raw) <= PLAIN_BYTES else self._merged_by_heap(raw)
+
+    def _merged_plainly(self, raw: bytes) -> list[bytes]:
         rank = self.ranks.get
         parts = [raw[i : i + 1] for i in range(len(raw))]
         ranks = [rank(raw[i : i + 2], _NO_RANK) for i in range(len(raw) - 1)]
@@ -104,7 +121,7 @@ class ByteBpe(dict):
         return parts
 
     def _merged_by_heap(self, raw: bytes) -> list[bytes]:
-        """The same for long stretches, in time that hardly grows faster than their length."""
+        """The same, in time that hardly grows faster than the length."""
         end = list(range(1, len(raw) + 1))  # end of the part that starts here; 0 once it is merged away
         before = list(range(-1, len(raw)))
         rank = self.ranks.get
