@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.html import html_to_text, html_to_text_exact
 from forumlens.functions.text import remove_stop_words, tokenize
-from forumlens.operators import activity, answers as ans, approx, network, related, spam, tag_reports, tags, text_features as tf, threads
+from forumlens.operators import activity, answers as ans, approx, circles, communities, history, network, related, search
+from forumlens.operators import spam, tag_reports, tags, text_features as tf, threads
 from forumlens.operators import users as us
 from forumlens.operators.votes import author_vote_record as _author_vote_record
 from forumlens.operators.votes import vote_type_counts as _vote_type_counts
@@ -514,6 +515,40 @@ def answerer_network_rank(spark: SparkSession, base: str) -> DataFrame:
     return network.network_rank(network.answer_links(_t(spark, base, "post_answers"), _t(spark, base, "post_questions")))
 
 
+def answerer_circles(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: how many users they exchange answers with, and how closely knit the circle around them is."""
+    links = network.answer_links(_t(spark, base, "post_answers"), _t(spark, base, "post_questions"))
+    return circles.answerer_circles(links.select("asker", "answerer"))
+
+
+def tag_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Communities of tags that are used together, as a topic map of the site."""
+    links = tag_reports.related_tags(_t(spark, base, "post_questions"))
+    links = links.select(F.col("tag").alias("member"), F.col("related_tag").alias("other"), F.col("questions").alias("weight"))
+    return communities.communities(links).withColumnRenamed("member", "tag")
+
+
+def question_search(spark: SparkSession, base: str, index: str | None = None) -> DataFrame:
+    """Index all questions in the new folder ``index`` and search it for each day's most viewed title."""
+    questions = _t(spark, base, "post_questions").where(F.col("id").isNotNull())
+    index = index or run_path(spark, "question_index")
+    texts = questions.select(F.col("id").alias("question_id"), "title", "body").dropDuplicates(["question_id"])
+    tokens = F.concat(tokenize("title"), tokenize(html_to_text("body")))
+    search.build_index(texts.select("question_id", tokens.alias("tokens")), index)
+    found = search.search(spark, index, search.daily_title_searches(questions))
+    return found.withColumnRenamed("key", "day")
+
+
+def contributor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's sittings: runs of contributions at most two hours apart."""
+    return history.contributor_sessions(*[_t(spark, base, t) for t in ("post_questions", "post_answers", "post_comments")])
+
+
+def reputation_at_answer(spark: SparkSession, base: str) -> DataFrame:
+    """Every answer with the reputation that its author had when writing it."""
+    return history.reputation_at_answer(_t(spark, base, "post_answers"), _t(spark, base, "site_users"))
+
+
 def related_questions(spark: SparkSession, base: str) -> DataFrame:
     """For every question, the five others with the most similar titles."""
     return related.related_questions(_t(spark, base, "post_questions"))

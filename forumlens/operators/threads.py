@@ -13,11 +13,20 @@ def _in_order(items: Column) -> Column:
     return F.array_sort(F.collect_list(items))
 
 
+def current_answers(answers: DataFrame) -> DataFrame:
+    """(id, score, creation_date, question_id, owner_user_id) per answer id.
+
+    An answer exported several times is taken from its row with the highest score.
+    """
+    # The greatest struct has the highest score; NULL is the lowest.
+    newest = F.struct("score", "creation_date", parent_question_id("parent_id").alias("question_id"), "owner_user_id")
+    return answers.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(newest).alias("a")).select("id", "a.*")
+
+
 def question_threads(questions: DataFrame, answers: DataFrame, comments: DataFrame) -> DataFrame:
     """Per question id: title, tags, comments and answers, each answer with its own comments.
 
-    An answer exported several times is taken from its row with the highest score, a
-    comment once per id.  Lists run by creation date, then id, and are empty rather
+    Answers are taken as in ``current_answers``, comments once per id.  Lists run by creation date, then id, and are empty rather
     than NULL.  Comments and answers of no listed question are left out.
     """
     noted = (
@@ -31,10 +40,7 @@ def question_threads(questions: DataFrame, answers: DataFrame, comments: DataFra
     noted = noted.select("post_id", F.transform("_comments", comment).alias("comments"))
     none = F.array().cast(noted.schema["comments"].dataType)
 
-    # The greatest struct has the highest score; NULL is the lowest.
-    newest = F.struct("score", "creation_date", parent_question_id("parent_id").alias("question_id"), "owner_user_id")
-    given = answers.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(newest).alias("a"))
-    given = given.select("id", "a.*").where(F.col("question_id").isNotNull())
+    given = current_answers(answers).where(F.col("question_id").isNotNull())
     given = given.join(noted, F.col("id") == F.col("post_id"), "left")
     given = given.groupBy("question_id").agg(
         _in_order(

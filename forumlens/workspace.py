@@ -83,6 +83,18 @@ def temporary_folders(spark: SparkSession) -> Iterator[None]:
         _handed_out.reset(outside)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared one and read back.
+
+    Unlike a checkpoint, the result carries nothing over from the plan that made it.
+    Loops need that: what Spark knows of a table's columns grows with every join, and
+    planning a round would take ever longer.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def database_name(prefix: str) -> str:
     """A fresh catalog database name, so runs never share tables."""
     safe = re.sub(r"[^0-9a-zA-Z_]", "_", prefix)
