@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forumlens.workspace import delete_run_path, run_path
+from forumlens.workspace import delete_run_path, run_path, stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under ``spark.checkpoint.dir`` and read back.
-
-    Cuts the lineage, survives lost executors, and lets joins that follow split a
-    hot key, which Spark does not do next to an aggregate on the same key.
-    """
-    path = run_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "stored_instead"]
 
 
 def stored_instead(df: DataFrame, name: str, former: str | None) -> tuple[DataFrame, str]:
-    """``df`` stored like above, and its folder.  Then the folder ``former``, which ``df`` may read, is deleted."""
+    """``df`` like ``stored`` returns it, and its folder.  Then the folder ``former``, which ``df`` may read, is deleted."""
     path = run_path(df.sparkSession, name)
     df.write.parquet(path)
     if former:
