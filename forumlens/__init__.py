@@ -10,7 +10,7 @@ join and aggregation strategy.
 Layout:
 
 * ``sources``    readers and writers: delimited text, CSV, the site catalog,
-                 versioned keyed tables and stream sources.
+                 stream sources and the tables that streams add to.
 * ``functions``  column expressions: HTML to text, tokens, parent ids, keyed
                  splits, percentages.
 * ``operators``  the analyses themselves: rankings, profiles, acceptance,

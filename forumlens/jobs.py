@@ -30,7 +30,6 @@ from forumlens.sources.catalog import save_table
 from forumlens.sources.tables import export_state, read_export
 from forumlens.schemas import SITE_TABLES
 from forumlens.sources.streams import read_table_stream
-from forumlens.sources.versioned import KeyedTable
 from forumlens.streaming import jobs as sj
 from forumlens.workspace import run_database, run_path, shared_root
 
@@ -59,8 +58,7 @@ def latest_user_profiles(spark: SparkSession, base: str, store: str | None = Non
 
     Without ``store`` a new one is made for this run.
     """
-    profiles = KeyedTable(store or run_path(spark, "user_profiles"), ["id"], us.PROFILE_COLUMNS)
-    return rp.upsert_profiles(_t(spark, base, "site_users"), profiles, profiles.next_version(spark))
+    return rp.upsert_profiles(_t(spark, base, "site_users"), store or run_path(spark, "user_profiles"))
 
 
 def most_viewed_users_distinct(spark: SparkSession, base: str) -> DataFrame:

@@ -84,17 +84,6 @@ def latest_user_profiles(users: DataFrame) -> DataFrame:
     return pick.select("id", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS[1:]])
 
 
-def merge_profiles(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Upsert: the current profile per id after ``arriving`` snapshots.
-
-    A newer snapshot replaces the stored one; an older one is ignored.
-    """
-    rows = arriving.select(*PROFILE_COLUMNS)
-    if current is not None:
-        rows = current.select(*PROFILE_COLUMNS).unionByName(rows)
-    return latest_user_profiles(rows)
-
-
 def most_viewed_users_distinct(profiles: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most viewed users, one current profile each, ranked 1..k."""
     order = [F.col("views").desc_nulls_last(), F.col("id").asc()]

@@ -8,6 +8,8 @@ earlier run's files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from forumlens.operators import tags as tg
 from forumlens.operators import users as us
 from forumlens.operators.sizing import partitions_for
 from forumlens.operators.validation import OK, check_answers, reason_counts
+from forumlens.sources.batches import add_batch, all_batches
 from forumlens.sources.catalog import create_tables, load_table, save_table
 from forumlens.sources.csvfiles import read_csv_inferred, read_csv_positional, write_csv
 from forumlens.sources.delimited import read_lines, write_delimited
 from forumlens.sources.folders import latest_version_folder, new_version_folder
-from forumlens.sources.versioned import KeyedTable
 from forumlens.workspace import checkpointed
 
 
@@ -130,12 +132,10 @@ def question_plain_text(questions: DataFrame, table: str, buckets: int | None =
     return questions.sparkSession.table(table)
 
 
-def upsert_profiles(users: DataFrame, store: KeyedTable, version: int) -> DataFrame:
-    """Merge user snapshots into the profile store as ``version``; return current profiles."""
-    touched = store.current_for(users, version)
-    merged = us.merge_profiles(touched, users)
-    store.write_version(merged, version)
-    return store.read(users.sparkSession)
+def upsert_profiles(users: DataFrame, store: str) -> DataFrame:
+    """Add an export's current profiles to the table in the folder ``store``; return those of all exports."""
+    add_batch(us.latest_user_profiles(users), store, uuid.uuid4().hex, 0)
+    return us.latest_user_profiles(all_batches(users.sparkSession, store))
 
 
 def load_site_exports(

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumlens.functions.columns import percent, utc_day
+from forumlens.functions.columns import utc_day, utc_month
+from forumlens.operators.answers import acceptance_rate
 from forumlens.operators.spam import expand_pairs, known_user_comments
 from forumlens.operators.tags import tag_cell
-from forumlens.operators.users import PROFILE_COLUMNS, merge_profiles
+from forumlens.operators.users import PROFILE_COLUMNS, latest_user_profiles
 from forumlens.schemas import NO_USER, SPAM_VOTE_TYPE
+from forumlens.sources.batches import add_batch, all_batches, not_stored
 from forumlens.sources.folders import new_version_folder
-from forumlens.sources.versioned import KeyedTable, without_keys
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -87,63 +88,47 @@ def start_spam_vote_commenters(
     return _start(writer, checkpoint, available_now)
 
 
-# --- running aggregates into keyed tables ------------------------------------
+# --- running counts --------------------------------------------------------------
 
 
-def _replace_rows(table: KeyedTable):
-    """foreachBatch writer: the batch's rows replace the stored rows of their keys."""
+def _start_adding(rows: DataFrame, table_path: str, checkpoint: str, available_now: bool, shorten=None) -> StreamingQuery:
+    """Add arriving rows to a table batch by batch, each batch after ``shorten``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_version(batch, batch_id)
+        add_batch(shorten(batch) if shorten else batch.distinct(), table_path, checkpoint, batch_id)
 
-    return write
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def start_tag_counts(
     questions: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running question rows per tag cell (repeats included) in a keyed table."""
-    use_rocksdb_state(questions.sparkSession)
-    counts = questions.select(tag_cell("tags").alias("tags")).groupBy("tags").agg(
-        F.count(F.lit(1)).alias("counts")
-    )
-    table = KeyedTable(table_path, ["tags"], checkpoint=checkpoint)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now)
+    """Question rows per tag cell, repeats included: each batch stores its own counts."""
+    count = lambda batch: batch.groupBy("tags").agg(F.count(F.lit(1)).alias("counts"))
+    return _start_adding(questions.select(tag_cell("tags").alias("tags")), table_path, checkpoint, available_now, count)
 
 
 def read_tag_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return KeyedTable(table_path, ["tags"], ["tags", "counts"]).read(spark)
+    return all_batches(spark, table_path).groupBy("tags").agg(F.sum("counts").alias("counts"))
 
 
 def start_vote_counts_daily(
     votes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Distinct votes and spam votes per (post, UTC day), late votes counted in their day.
+    """Votes by post and UTC day, for counts that late and redelivered votes keep right.
 
-    A vote delivered again is dropped by its id before counting; the
-    per-(post, day) counts are streaming state, and every batch writes the
-    updated counts of the keys it touched.
+    A vote can be delivered again at any time.  So the narrow rows are stored and
+    counted by id on reading, and the stream itself keeps no state.
     """
-    use_rocksdb_state(votes.sparkSession)
-    once = votes.where(F.col("post_id").isNotNull()).dropDuplicates(["id"])
-    counts = once.groupBy("post_id", utc_day("creation_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("votes"),
-        F.sum((F.col("vote_type_id") == SPAM_VOTE_TYPE).cast("int")).alias("spam_votes"),
-    )
-    table = KeyedTable(table_path, ["post_id", "day"], checkpoint=checkpoint)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now)
+    spam = F.coalesce(F.col("vote_type_id") == SPAM_VOTE_TYPE, F.lit(False)).alias("spam")
+    rows = votes.where(F.col("post_id").isNotNull()).select("id", "post_id", utc_day("creation_date").alias("day"), spam)
+    return _start_adding(rows, table_path, checkpoint, available_now)
 
 
 def read_vote_counts_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = KeyedTable(table_path, ["post_id", "day"]).read(spark)
-    return cur.select(
-        "post_id",
-        "day",
-        F.col("votes").cast("bigint").alias("votes"),
-        F.coalesce(F.col("spam_votes"), F.lit(0)).cast("bigint").alias("spam_votes"),
-    )
+    """Per post and day: distinct votes, and those that flag spam."""
+    once = all_batches(spark, table_path).distinct()
+    return once.groupBy("post_id", "day").agg(F.count(F.lit(1)).alias("votes"), F.count_if("spam").alias("spam_votes"))
 
 
 def start_late_votes_watermark(
@@ -181,100 +166,66 @@ def start_late_votes_watermark(
 def start_spam_votes_daily(
     votes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Spam votes per (UTC day, post), distinct by vote id, as streaming state.
-
-    ``read_spam_votes_daily`` rolls the (day, post) counts up to days.
-    """
-    use_rocksdb_state(votes.sparkSession)
-    spam = votes.where(F.col("vote_type_id") == SPAM_VOTE_TYPE).dropDuplicates(["id"])
-    counts = spam.groupBy(utc_day("creation_date").alias("day"), "post_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    table = KeyedTable(table_path, ["day", "post_id"], checkpoint=checkpoint)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now)
+    """Spam votes by UTC day; a vote delivered again counts once on reading."""
+    spam = votes.where(F.col("vote_type_id") == SPAM_VOTE_TYPE)
+    rows = spam.select("id", utc_day("creation_date").alias("day"), "post_id")
+    return _start_adding(rows, table_path, checkpoint, available_now)
 
 
 def read_spam_votes_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = KeyedTable(table_path, ["day", "post_id"]).read(spark)
-    return cur.groupBy("day").agg(
-        F.sum("n").cast("bigint").alias("spam_votes"), F.count("post_id").alias("spam_posts")
-    )
+    """Per day: distinct spam votes and the posts that they flag."""
+    per_post = all_batches(spark, table_path).distinct().groupBy("day", "post_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_post.groupBy("day").agg(F.sum("n").alias("spam_votes"), F.count("post_id").alias("spam_posts"))
 
 
 def start_comment_counts(
     comments: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Distinct comments per (post, user) as streaming state; read rolls up to posts."""
-    use_rocksdb_state(comments.sparkSession)
-    once = comments.dropDuplicates(["id"])
-    counts = once.groupBy("post_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    table = KeyedTable(table_path, ["post_id", "user_id"], checkpoint=checkpoint)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_rows(table))
-    return _start(writer, checkpoint, available_now)
+    """Comments by post and user; a comment delivered again counts once on reading."""
+    return _start_adding(comments.select("id", "post_id", "user_id"), table_path, checkpoint, available_now)
 
 
 def read_comment_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = KeyedTable(table_path, ["post_id", "user_id"]).read(spark)
+    """Per post: distinct comments and known commenters."""
+    per_user = all_batches(spark, table_path).distinct().groupBy("post_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
     known = F.when(F.col("user_id") != NO_USER, F.col("user_id"))
-    return cur.groupBy("post_id").agg(
-        F.sum("n").cast("bigint").alias("comments"), F.count(known).alias("commenters")
-    )
+    return per_user.groupBy("post_id").agg(F.sum("n").alias("comments"), F.count(known).alias("commenters"))
 
 
-# --- keyed upserts ------------------------------------------------------------
+# --- stored once -------------------------------------------------------------------
 
 
 def start_comments_ingest(
     comments: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Store each arriving comment id once in a comments table.
-
-    Each micro-batch drops its own repeated ids with an aggregation that
-    combines map-side (so a comment delivered many times costs one row per
-    partition), then skips ids the table already holds with an anti join on
-    the stored ids, and writes the rest as the batch's version.  No
-    streaming state is kept: the table itself is the record of what was
-    stored, so a fresh checkpoint never stores an id twice either.
+    """Store each arriving comment id once in a comments table, by month.
+
+    Redelivered comments keep their time of creation, so a batch looks up stored ids
+    only in the months that it touches.  The table itself is the record of what was
+    stored: a stream with a new checkpoint doesn't store an id twice either.
     """
-    table = KeyedTable(table_path, ["id"], checkpoint=checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["id"])
-        stored = table.stored_keys(batch.sparkSession, below=batch_id)
-        if stored is not None:
-            new = without_keys(new, stored, ["id"])
-        table.write_version(new.select(*batch.columns), batch_id)
+        arriving = batch.dropDuplicates(["id"]).withColumn("month", utc_month("creation_date"))
+        add_batch(not_stored(arriving, table_path, checkpoint, batch_id, "id", "month"), table_path, checkpoint, batch_id, "month")
 
-    writer = comments.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    return _start(comments.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_comments_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    return KeyedTable(table_path, ["id"], columns).read(spark)
+    return all_batches(spark, table_path).select(*columns)
 
 
 def start_profiles_merge(
     users: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert arriving user snapshots into a profile table keyed by id.
-
-    Each batch picks, per id, the current snapshot among the batch and the
-    stored profile; an older snapshot never replaces a newer one, whatever
-    the arrival order.
-    """
-    table = KeyedTable(table_path, ["id"], PROFILE_COLUMNS, checkpoint=checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        touched = table.current_for(batch, batch_id)
-        table.write_version(merge_profiles(touched, batch), batch_id)
-
-    writer = users.select(*PROFILE_COLUMNS).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    """Current profiles from arriving snapshots: each batch stores the newest one per user that it has."""
+    return _start_adding(users.select(*PROFILE_COLUMNS), table_path, checkpoint, available_now, latest_user_profiles)
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    return KeyedTable(table_path, ["id"], PROFILE_COLUMNS).read(spark)
+    """The newest stored snapshot per user, in whatever order they arrived."""
+    return latest_user_profiles(all_batches(spark, table_path))
 
 
 def start_votes_ingest(
@@ -286,57 +237,35 @@ def start_votes_ingest(
 ) -> StreamingQuery:
     """Store valid votes once per id; quarantine votes with no post or an unknown type.
 
-    Under ``root``: ``votes`` (ok votes, one per id), ``quarantine`` (every
-    bad row with its reason) and ``reasons`` (running rows read per reason).
+    Under ``root``: ``votes`` (valid votes, by month), ``quarantine`` (every other row
+    with its reason) and ``reasons`` (rows read per reason and batch).
     """
-    stored = KeyedTable(f"{root}/votes", ["id"], checkpoint=checkpoint)
-    quarantine = f"{root}/quarantine"
-    reasons = KeyedTable(f"{root}/reasons", ["reason"], checkpoint=checkpoint)
     types = vote_types.select(F.col("id").alias("vote_type_id"), F.lit(True).alias("_known"))
+    reason = F.when(F.col("post_id").isNull(), "no_post").when(F.col("_known").isNull(), "unknown_type").otherwise("ok")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.join(types, "vote_type_id", "left").withColumn(
-            "reason",
-            F.when(F.col("post_id").isNull(), F.lit("no_post"))
-            .when(F.col("_known").isNull(), F.lit("unknown_type"))
-            .otherwise(F.lit("ok")),
-        ).select(*batch.columns, "reason")
-        checked.persist()
+        checked = batch.join(types, "vote_type_id", "left").select(*batch.columns, reason.alias("reason")).persist()
         try:
-            ok = checked.where(F.col("reason") == "ok").drop("reason").dropDuplicates(["id"])
-            before = stored.stored_keys(batch.sparkSession, below=batch_id)
-            if before is not None:
-                ok = without_keys(ok, before, ["id"])
-            stored.write_version(ok, batch_id)
-            checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
-                f"{quarantine}/version={stored.offset + batch_id}"
-            )
+            valid = checked.where("reason = 'ok'").drop("reason").dropDuplicates(["id"])
+            valid = valid.withColumn("month", utc_month("creation_date"))
+            valid = not_stored(valid, f"{root}/votes", checkpoint, batch_id, "id", "month")
+            add_batch(valid, f"{root}/votes", checkpoint, batch_id, "month")
+            add_batch(checked.where("reason != 'ok'"), f"{root}/quarantine", checkpoint, batch_id)
             seen = checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-            prior = reasons.read(batch.sparkSession, below=batch_id)
-            if prior is not None:
-                seen = (
-                    seen.join(prior.withColumnRenamed("rows", "_prior"), "reason", "full")
-                    .select("reason", (F.coalesce("rows", F.lit(0)) + F.coalesce("_prior", F.lit(0))).alias("rows"))
-                )
-            reasons.write_version(seen, batch_id)
+            add_batch(seen, f"{root}/reasons", checkpoint, batch_id)
         finally:
             checked.unpersist()
 
-    writer = votes.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    return _start(votes.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_votes_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Per reason: rows read (repeats included) and stored (distinct vote ids)."""
-    rows = KeyedTable(f"{root}/reasons", ["reason"]).read(spark)
-    ok = KeyedTable(f"{root}/votes", ["id"]).read(spark)
-    stored_ok = ok.select(F.lit("ok").alias("reason"), "id")
-    bad = spark.read.parquet(f"{root}/quarantine").select("reason", "id")
-    stored_ids = stored_ok.unionByName(bad)
-    stored = stored_ids.groupBy("reason").agg(F.count_distinct("id").alias("stored"))
-    return rows.join(stored, "reason", "left").select(
-        "reason", F.col("rows").cast("bigint").alias("rows"), F.coalesce("stored", F.lit(0)).alias("stored")
-    )
+    rows = all_batches(spark, f"{root}/reasons").groupBy("reason").agg(F.sum("rows").alias("rows"))
+    valid = all_batches(spark, f"{root}/votes").select(F.lit("ok").alias("reason"), "id")
+    ids = valid.unionByName(all_batches(spark, f"{root}/quarantine").select("reason", "id"))
+    stored = ids.distinct().groupBy("reason").agg(F.count("id").alias("stored"))
+    return rows.join(stored, "reason", "left").select("reason", "rows", F.coalesce("stored", F.lit(0)).alias("stored"))
 
 
 # --- acceptance rate over two streams -----------------------------------------
@@ -345,95 +274,17 @@ def read_votes_ingest(spark: SparkSession, root: str) -> DataFrame:
 def start_acceptance_rate(
     answers: DataFrame, questions: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-owner distinct answers and accepted answers from two streams.
-
-    Both streams feed one query.  Under ``root`` three keyed tables are
-    kept: ``answers`` (answer id, owner) pairs, ``accepted`` (accepted answer
-    ids) and ``owners`` (per-owner totals).  Each batch stores the pairs and
-    ids it has not seen, then adds to each owner's totals what became true:
-    a new pair counts in ``total_answers``, and in ``accepted_answers`` when
-    its id is accepted (now or earlier); an id accepted for the first time
-    counts for every stored pair with that id.  So an answer may arrive
-    before or after the question that accepts it.
-    """
-    a = answers.where(F.col("id").isNotNull() & F.col("owner_user_id").isNotNull()).select(
-        F.col("id").alias("answer_id"), "owner_user_id", F.lit("a").alias("kind")
-    )
-    q = questions.where(F.col("accepted_answer_id").isNotNull()).select(
-        F.col("accepted_answer_id").alias("answer_id"), F.lit(None).cast("bigint").alias("owner_user_id"),
-        F.lit("q").alias("kind"),
-    )
-    pairs_t = KeyedTable(f"{root}/answers", ["answer_id", "owner_user_id"], checkpoint=checkpoint)
-    acc_t = KeyedTable(f"{root}/accepted", ["answer_id"], checkpoint=checkpoint)
-    owners_t = KeyedTable(f"{root}/owners", ["owner_user_id"], checkpoint=checkpoint)
+    """Answers and accepted answer ids from two streams, matched on reading.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            b_pairs = batch.where(F.col("kind") == "a").select("answer_id", "owner_user_id").distinct()
-            b_acc = batch.where(F.col("kind") == "q").select("answer_id").distinct()
-            old_pairs = pairs_t.stored_keys(spark, below=batch_id)
-            old_acc = acc_t.stored_keys(spark, below=batch_id)
-            new_pairs = b_pairs if old_pairs is None else b_pairs.join(
-                old_pairs, ["answer_id", "owner_user_id"], "left_anti"
-            )
-            new_acc = b_acc if old_acc is None else b_acc.join(old_acc, "answer_id", "left_anti")
-            new_pairs = new_pairs.persist()
-            new_acc = new_acc.persist()
-            # Accepted ids relevant to the new pairs: stored ones cut to the
-            # pairs' ids first, so this never aggregates all stored ids.
-            accepted_now = new_acc
-            if old_acc is not None:
-                touched = new_pairs.select("answer_id").distinct()
-                accepted_now = old_acc.join(touched, "answer_id", "left_semi").unionByName(new_acc).distinct()
-            # New pairs: +1 total; +1 accepted when the id is accepted by now.
-            d_new = new_pairs.join(accepted_now.withColumn("_a", F.lit(1)), "answer_id", "left").groupBy(
-                "owner_user_id"
-            ).agg(F.count(F.lit(1)).alias("d_total"), F.count("_a").alias("d_acc"))
-            deltas = d_new
-            # Newly accepted ids: +1 accepted for each stored pair with that id.
-            if old_pairs is not None:
-                d_old = (
-                    old_pairs.join(new_acc, "answer_id")
-                    .distinct()
-                    .groupBy("owner_user_id")
-                    .agg(F.lit(0).cast("bigint").alias("d_total"), F.count(F.lit(1)).alias("d_acc"))
-                )
-                deltas = deltas.unionByName(d_old).groupBy("owner_user_id").agg(
-                    F.sum("d_total").alias("d_total"), F.sum("d_acc").alias("d_acc")
-                )
-            cached_deltas = deltas.persist()
-            prior = owners_t.current_for(cached_deltas, batch_id)
-            if prior is not None:
-                deltas = deltas.join(prior, "owner_user_id", "left")
-            else:
-                deltas = deltas.withColumn("total_answers", F.lit(0).cast("bigint")).withColumn(
-                    "accepted_answers", F.lit(0).cast("bigint")
-                )
-            updated = deltas.select(
-                "owner_user_id",
-                (F.coalesce("total_answers", F.lit(0)) + F.col("d_total")).cast("bigint").alias("total_answers"),
-                (F.coalesce("accepted_answers", F.lit(0)) + F.col("d_acc")).cast("bigint").alias("accepted_answers"),
-            )
-            owners_t.write_version(updated, batch_id)
-            pairs_t.write_version(new_pairs, batch_id)
-            acc_t.write_version(new_acc, batch_id)
-            cached_deltas.unpersist()
-            new_pairs.unpersist()
-            new_acc.unpersist()
-        finally:
-            batch.unpersist()
-
-    writer = a.unionByName(q).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    Both streams feed one query and one table of narrow rows.  So it doesn't matter
+    whether an answer arrives before or after the question that accepts it.
+    """
+    a = answers.select("id", "owner_user_id", F.lit(None).cast("bigint").alias("accepted_answer_id"))
+    q = questions.select(F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("bigint").alias("owner_user_id"), "accepted_answer_id")
+    known = F.col("id").isNotNull() & F.col("owner_user_id").isNotNull() | F.col("accepted_answer_id").isNotNull()
+    return _start_adding(a.unionByName(q).where(known), root, checkpoint, available_now)
 
 
 def read_acceptance_rate(spark: SparkSession, root: str) -> DataFrame:
-    owners = KeyedTable(f"{root}/owners", ["owner_user_id"]).read(spark)
-    return owners.where(F.col("accepted_answers") > 0).select(
-        "owner_user_id",
-        "accepted_answers",
-        "total_answers",
-        percent("accepted_answers", "total_answers").alias("accepted_pct"),
-    )
+    rows = all_batches(spark, root)
+    return acceptance_rate(rows.where("id is not null"), rows.where("accepted_answer_id is not null"))

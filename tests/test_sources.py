@@ -1,4 +1,4 @@
-"""Delimited text, CSV, the site catalog and keyed tables."""
+"""Delimited text, CSV, the site catalog and tables written in batches."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from forumlens.sources.catalog import create_tables, load_table
 from forumlens.sources.csvfiles import read_csv, read_csv_inferred, read_csv_positional, write_csv
 from forumlens.sources.delimited import read_delimited, write_delimited
-from forumlens.sources.versioned import KeyedTable
+from forumlens.sources.batches import add_batch, all_batches, not_stored
 from forumlens.schemas import TAGGED_POSTS
 
 SMALL = StructType(
@@ -110,23 +110,15 @@ def test_catalog_create_keeps_tables_and_load_replaces_rows(spark, scratch):
     assert spark.table(f"`{db}`.votes").count() == 2
 
 
-def test_keyed_table_reads_latest_version_per_key(spark, scratch):
-    t = KeyedTable(scratch, ["k"])
-    t.write_version(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
-    t.write_version(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
-    t.write_version(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
-    assert sorted(map(tuple, t.read(spark).collect())) == [(1, "a"), (2, "c")]
-    assert sorted(map(tuple, t.read(spark, below=1).collect())) == [(1, "a"), (2, "b")]
-
-
-def test_keyed_table_snapshots_keep_every_key(spark, scratch):
-    t = KeyedTable(scratch, ["k"], snapshot_every=2)
-    rows = {0: [(1, "a"), (2, "b")], 1: [(2, "c"), (3, "d")], 2: [(3, "e")], 3: [(4, "f")], 4: [(1, "g")]}
-    for version, batch in rows.items():
-        t.write_version(spark.createDataFrame(batch, "k int, v string"), version)
-    assert t.snapshots(spark) == [2, 4]
-    assert sorted(map(tuple, t.read(spark).collect())) == [(1, "g"), (2, "c"), (3, "e"), (4, "f")]
-    assert sorted(map(tuple, t.read(spark, below=4).collect())) == [(1, "a"), (2, "c"), (3, "e"), (4, "f")]
-    # Writing a snapshot version again (a replayed batch) gives the same table.
-    t.write_version(spark.createDataFrame(rows[4], "k int, v string"), 4)
-    assert sorted(map(tuple, t.read(spark).collect())) == [(1, "g"), (2, "c"), (3, "e"), (4, "f")]
+def test_a_batch_that_runs_again_replaces_only_itself(spark, scratch):
+    for stream, batch, rows in [("a", 0, [1, 2]), ("a", 1, [3]), ("b", 0, [4]), ("a", 1, [5, 6])]:
+        add_batch(spark.createDataFrame([(r,) for r in rows], "k int"), scratch, stream, batch)
+    assert sorted(r.k for r in all_batches(spark, scratch).collect()) == [1, 2, 4, 5, 6]
+
+
+def test_stored_keys_are_left_out_but_not_those_of_an_earlier_attempt(spark, scratch):
+    schema = "k int, month string"
+    add_batch(spark.createDataFrame([(1, "x"), (2, "y")], schema), scratch, "a", 0, "month")
+    add_batch(spark.createDataFrame([(3, "x")], schema), scratch, "a", 1, "month")
+    arriving = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x"), (4, "z")], schema)
+    assert sorted(r.k for r in not_stored(arriving, scratch, "a", 1, "k", "month").collect()) == [3, 4]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import os
 import subprocess
 import sys
@@ -15,22 +17,15 @@ from forumlens.plans import reports, tagger
 from forumlens.sources.csvfiles import write_csv
 from forumlens.sources.folders import new_version_folder
 from forumlens.sources.tables import read_export
-from forumlens.sources.versioned import KeyedTable
 from forumlens.streaming import jobs as streams
 from tests.conftest import data_dir
 
 
-def test_null_keys_survive_a_snapshot(spark, scratch):
-    table = KeyedTable(scratch, ["k", "j"], snapshot_every=2)
-    for version, n in enumerate([5, 7, 9]):
-        table.write_version(spark.createDataFrame([(None, 1, n), (version, None, n)], "k int, j int, n int"), version)
-    assert sorted((r.k is None, r.n) for r in table.read(spark).collect()) == [(False, 5), (False, 7), (False, 9), (True, 9)]
-
-
 def test_a_second_feed_with_a_new_checkpoint_keeps_what_is_stored(spark, scratch):
-    schema = "id bigint, text string"
+    schema = "id bigint, text string, creation_date timestamp"
+    asked = datetime.datetime(2024, 5, 1)
     for feed, ids in enumerate([range(1, 6), range(4, 11)]):
-        spark.createDataFrame([(i, f"feed {feed}") for i in ids], schema).write.parquet(f"{scratch}/feed{feed}")
+        spark.createDataFrame([(i, f"feed {feed}", asked) for i in ids], schema).write.parquet(f"{scratch}/feed{feed}")
         arriving = spark.readStream.schema(schema).parquet(f"{scratch}/feed{feed}")
         streams.run_available(streams.start_comments_ingest(arriving, f"{scratch}/table", f"{scratch}/checkpoint{feed}"))
     rows = streams.read_comments_table(spark, f"{scratch}/table", ["id", "text"]).collect()
