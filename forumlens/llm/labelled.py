@@ -25,13 +25,7 @@ def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
     )
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
-    """``docs`` that have a row in ``labels`` (one row per doc_id), with its ``label``.
-
-    Up to ``broadcast_rows`` labels (a few dozen megabytes) go to every task, so
-    that no text is shuffled; more are joined by shuffle.
-    """
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` that have a row in ``labels`` (one row per doc_id), with its ``label``."""
     side = labels.select(F.col("doc_id").alias("_id"), "label")
-    if side.count() <= broadcast_rows:
-        side = F.broadcast(side)
     return docs.join(side, docs["doc_id"] == side["_id"]).drop("_id")

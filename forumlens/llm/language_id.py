@@ -84,21 +84,19 @@ def _ngram_slots(texts: pa.Array, slots: int) -> Iterator[tuple[int, np.ndarray,
 def fit_language_model(
     docs: DataFrame,
     docs_per_language: int = 3_000,
-    max_languages: int = 1_000,
     slots: int = 1 << 15,
     smoothing: float = 0.1,
 ) -> LanguageModel:
     """Learn from the texts of ``docs`` (doc_id, text, lang) whose ``lang`` is not null.
 
-    The model knows the ``max_languages`` most common languages.  ``slots`` is a
-    power of two.
+    The model has a column for every language, so it grows with their number alone.
+    ``slots`` is a power of two.
     """
     known = docs.where("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("_size"))
-    sizes = sizes.orderBy(F.desc("_size"), "lang").limit(max_languages)
     # The hash of the id, as a number from 0 to 1, keeps each language's share of documents.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(F.broadcast(sizes), "lang").where(place * F.col("_size") < docs_per_language)
+    chosen = known.join(sizes, "lang").where(place * F.col("_size") < docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
