@@ -18,7 +18,7 @@ from forumlens.llm.quality_classifier import quality_score
 from forumlens.llm.simhash_dedup import drop_near_duplicates
 from forumlens.llm.source_mixing import mix_sources
 from forumlens.sources.tables import read_export
-from forumlens.workspace import run_path
+from forumlens.workspace import delete_run_path, run_path, temporary_folders
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -59,10 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Send ``documents`` through all stages; each stage's result is stored before the next one reads it."""
-    docs = read_export(spark, base, "documents")
-    folder = run_path(spark, "corpus_pipeline")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, base).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    """Send ``documents`` through all stages; each stage's result is stored before the next one reads it.
+
+    What a stage needed on the way, and the result that it read, are deleted then.
+    """
+    docs, former = read_export(spark, base, "documents"), None
+    for _, stage in STAGES:
+        folder = run_path(spark, "corpus_pipeline")
+        with temporary_folders(spark):
+            stage(spark, docs, base).write.parquet(folder)
+        if former:
+            delete_run_path(spark, former)
+        docs, former = spark.read.parquet(folder), folder
     return docs
