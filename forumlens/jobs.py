@@ -448,6 +448,13 @@ def spam_votes_daily_stream(spark: SparkSession, base: str) -> DataFrame:
     return sj.read_spam_votes_daily(spark, f"{root}/table")
 
 
+def vote_burst_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Posts on which votes pile up: five or more within an hour."""
+    root = run_path(spark, "vote_bursts")
+    sj.run_available(sj.start_vote_bursts(_stream(spark, base, "post_votes"), f"{root}/table", f"{root}/cp"))
+    return sj.read_vote_bursts(spark, f"{root}/table")
+
+
 def comment_counts_per_post_stream(spark: SparkSession, base: str) -> DataFrame:
     root = run_path(spark, "comment_counts")
     sj.run_available(sj.start_comment_counts(_stream(spark, base, "post_comments"), f"{root}/table", f"{root}/cp"))

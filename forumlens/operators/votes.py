@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import utc_day
@@ -63,3 +63,41 @@ def author_vote_record(votes: DataFrame, questions: DataFrame, answers: DataFram
             F.count_if(F.col("spam_votes") > 0).alias("spam_posts"),
         )
     )
+
+
+def vote_bursts(votes: DataFrame, size: int = 5, within_hours: int = 1) -> DataFrame:
+    """Per post: stretches in which every vote is one of ``size`` in a row within ``within_hours``.
+
+    ``votes`` has id, post_id, creation_date and ``spam`` (boolean).  Columns: post_id,
+    first_vote, last_vote, votes, spam_votes.
+
+    Whether a vote belongs to a burst, and to that of the vote before, shows from the votes
+    within an hour of it.  So votes are put in order hour by hour, each hour with its two
+    neighbours, and only one summary per hour is ordered for a whole post.
+    """
+    span = within_hours * 3_600_000_000
+    own = F.floor(F.unix_micros("creation_date") / F.lit(span))
+    rows = votes.where(F.col("post_id").isNotNull()).select("id", "post_id", "creation_date", "spam").distinct()
+    rows = rows.select("*", own.alias("_own"), F.explode(F.sequence(own - 1, own + 1)).alias("_hour"))
+
+    hour = Window.partitionBy("post_id", "_hour").orderBy("creation_date", "id")
+    at = F.unix_micros("creation_date")
+    rows = rows.withColumn("_opens", F.coalesce(F.lead(at, size - 1).over(hour) - at <= span, F.lit(False)))
+    rows = rows.withColumn("_inside", F.max("_opens").over(hour.rowsBetween(1 - size, 0)))
+    rows = rows.withColumn("_follows", F.coalesce(F.max("_opens").over(hour.rowsBetween(1 - size, -1)), F.lit(False)))
+    rows = rows.where("_own = _hour and _inside").withColumn("_part", F.sum((~F.col("_follows")).cast("int")).over(hour))
+
+    parts = rows.groupBy("post_id", "_hour", "_part").agg(
+        F.min("creation_date").alias("first_vote"),
+        F.max("creation_date").alias("last_vote"),
+        F.count(F.lit(1)).alias("votes"),
+        F.count_if("spam").alias("spam_votes"),
+    )
+    # Part 0 of an hour goes on with the burst of the hour before.
+    burst = F.sum((F.col("_part") > 0).cast("int")).over(Window.partitionBy("post_id").orderBy("_hour", "_part"))
+    return parts.withColumn("_burst", burst).groupBy("post_id", "_burst").agg(
+        F.min("first_vote").alias("first_vote"),
+        F.max("last_vote").alias("last_vote"),
+        F.sum("votes").alias("votes"),
+        F.sum("spam_votes").alias("spam_votes"),
+    ).drop("_burst")

@@ -22,6 +22,7 @@ from forumlens.operators.answers import acceptance_rate
 from forumlens.operators.spam import expand_pairs, known_user_comments
 from forumlens.operators.tags import tag_cell
 from forumlens.operators.users import PROFILE_COLUMNS, latest_user_profiles
+from forumlens.operators.votes import vote_bursts
 from forumlens.schemas import NO_USER, SPAM_VOTE_TYPE
 from forumlens.sources.batches import add_batch, all_batches, not_stored
 from forumlens.sources.folders import new_version_folder
@@ -178,6 +179,18 @@ def read_spam_votes_daily(spark: SparkSession, table_path: str) -> DataFrame:
     return per_post.groupBy("day").agg(F.sum("n").alias("spam_votes"), F.count("post_id").alias("spam_posts"))
 
 
+def start_vote_bursts(votes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Votes by post and time, for alerts that late votes correct."""
+    spam = F.coalesce(F.col("vote_type_id") == SPAM_VOTE_TYPE, F.lit(False)).alias("spam")
+    rows = votes.where(F.col("post_id").isNotNull()).select("id", "post_id", "creation_date", spam)
+    return _start_adding(rows, table_path, checkpoint, available_now)
+
+
+def read_vote_bursts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Bursts of votes on one post, from all votes so far."""
+    return vote_bursts(all_batches(spark, table_path))
+
+
 def start_comment_counts(
     comments: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

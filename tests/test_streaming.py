@@ -252,6 +252,26 @@ def test_acceptance_and_profile_streams_resume_after_a_stop(spark, tables, scrat
     assert_same_rows(sj.read_profiles(spark, f"{scratch}/prof").collect(), us.latest_user_profiles(users).collect())
 
 
+def test_late_votes_correct_burst_alerts(spark, scratch):
+    # Made-up votes on one post, some minutes after a full hour; those of the second batch come late and join two bursts.
+    hour = 1_700_002_800
+    early = [0, 10, 20, 30, 55, 100, 110, 120, 130, 140, 400, 500]
+    late = [60, 70, 80, 90, 10]
+    times = lambda minutes: [(m, 7, 12 if m == 60 else 2, hour + 60 * m) for m in minutes]
+    schema = "id bigint, post_id bigint, vote_type_id int, creation_date timestamp"
+    found = []
+    for minutes in (early, late):
+        rows = spark.createDataFrame(times(minutes), "id bigint, post_id bigint, vote_type_id int, s bigint")
+        rows = rows.select("id", "post_id", "vote_type_id", F.timestamp_seconds("s").alias("creation_date"))
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        sj.run_available(sj.start_vote_bursts(stream, f"{scratch}/table", f"{scratch}/cp"))
+        alerts = sj.read_vote_bursts(spark, f"{scratch}/table")
+        minute = lambda c: ((F.unix_seconds(c) - hour) / 60).cast("int")
+        found.append(sorted(map(tuple, alerts.select(minute("first_vote"), minute("last_vote"), "votes", "spam_votes").collect())))
+    assert found == [[(0, 55, 5, 0), (100, 140, 5, 0)], [(0, 140, 14, 1)]]
+
+
 def test_rocksdb_is_only_a_default(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, None)
