@@ -96,7 +96,7 @@ def fit_language_model(
     sizes = known.groupBy("lang").agg(F.count("*").alias("_size"))
     # The hash of the id, as a number from 0 to 1, keeps each language's share of documents.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(sizes, "lang").where(place * F.col("_size") < docs_per_language)
+    chosen = known.join(F.broadcast(sizes), "lang").where(place * F.col("_size") < docs_per_language)  # a row per language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
