@@ -17,8 +17,9 @@ There are no special tokens: their names are ordinary text.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Sequence
-from functools import cached_property
+import re
+from collections.abc import Callable
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -38,6 +39,30 @@ REMEMBERED = 200_000
 _NO_RANK = 1 << 62
 
 
+@cache
+def _quick_split() -> re.Pattern:
+    """``SPLIT`` for texts without characters above U+FFFF, with its classes written out.
+
+    Python's own module splits such texts in half the time, but knows no letter or number classes.
+    """
+    characters = "".join(chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+
+    def members(named: str) -> str:
+        return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{named}+", characters))
+
+    letters, numbers, blanks = members(r"\p{L}"), members(r"\p{N}"), members(r"\s")
+    split = SPLIT.replace(r"[^\s\p{L}\p{N}]", f"[^{blanks}{letters}{numbers}]")
+    for named, listed in ((r"\p{L}", letters), (r"\p{N}", numbers), (r"\s", blanks)):
+        split = split.replace(named, f"[{listed}]")
+    return re.compile(split.replace(r"\S", f"[^{blanks}]"))
+
+
+def pieces(text: str) -> list[str]:
+    """The pieces of a text that are encoded on their own."""
+    low = len(text.encode("utf-16-le")) == 2 * len(text)
+    return _quick_split().findall(text) if low else regex.findall(SPLIT, text)
+
+
 class _Memory(dict):
     """Results of ``work`` by its argument.  When full, those that were not asked for lately are forgotten."""
 
@@ -59,18 +84,23 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.pieces = _Memory(self._packed)
+        self.packed = _Memory(self._packed)
         self.short = _Memory(self._merged_plainly)
 
     def __reduce__(self):
         return ByteBpe, (self.ranks,)
 
     @cached_property
-    def token_bytes(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _by_rank(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens' bytes in one row, and by rank where a token starts and how long it is (-1: no such rank)."""
+        tokens = sorted((rank, token) for token, rank in self.ranks.items())
+        lengths = np.full(max(self.ranks.values(), default=-1) + 1, -1)
+        lengths[[rank for rank, _ in tokens]] = [len(token) for _, token in tokens]
+        ends = np.cumsum(np.maximum(lengths, 0))
+        return np.frombuffer(b"".join([token for _, token in tokens]), np.uint8), ends - lengths, lengths
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, regex.findall(SPLIT, text)))
+        return b"".join(map(self.packed.__getitem__, pieces(text)))
 
     def _packed(self, piece: str) -> bytes:
         raw = piece.encode()
@@ -140,11 +170,16 @@ class ByteBpe:
                 heappush(heap, (r, start, end[stop]))
         return [raw[start:stop] for start, stop in enumerate(end) if stop]
 
-    def decode(self, ids: Sequence[int]) -> bytes:
-        if len(ids) <= DECODED_TOKENS:
-            return b"".join(map(self.token_bytes.__getitem__, ids))
-        middle = len(ids) // 2
-        return self.decode(ids[:middle]) + self.decode(ids[middle:])
+    def decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) > DECODED_TOKENS:
+            middle = len(ids) // 2
+            return self.decode(ids[:middle]) + self.decode(ids[middle:])
+        row, starts, lengths = self._by_rank
+        size = lengths[ids]
+        if (size < 0).any():
+            raise ValueError("an id stands for no token")
+        shift = starts[ids] - np.cumsum(size) + size  # from a byte's place in the text to its place in the row
+        return row[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
 
 
 def read_vocabulary(path: str | Path) -> ByteBpe:
@@ -171,7 +206,7 @@ def decoded(spark: SparkSession, ids: str | Column, vocabulary: ByteBpe) -> Colu
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
         def text(ids: bytes | None) -> bytes | None:
-            return None if ids is None else shared.value.decode(np.frombuffer(ids, dtype="<u4").tolist())
+            return None if ids is None else shared.value.decode(np.frombuffer(ids, dtype="<u4"))
 
         return pa.array((text(p.as_py()) for p in packed), pa.binary())
 

@@ -8,10 +8,11 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from forumlens.llm import jobs
-from forumlens.llm.byte_bpe import SPLIT, read_vocabulary
+from forumlens.llm.byte_bpe import SPLIT, ByteBpe, pieces, read_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,23 @@ def test_random_texts(vocabulary, expected):
         assert vocabulary.encode(text) == expected(text), text
 
 
+def test_every_character_is_split_alike_with_and_without_higher_ones():
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    for text in ("".join(characters), " ".join(characters), "a".join(characters), "  7".join(characters)):
+        assert pieces(text) == regex.findall(SPLIT, text)
+        assert pieces(text + "\U00020000") == regex.findall(SPLIT, text + "\U00020000")
+
+
+def test_ids_without_a_token():
+    some = ByteBpe({b"a": 0, b"bc": 2})
+    assert some.decode(np.array([2, 0, 2], dtype="<u4")) == b"bcabc"
+    assert some.decode(np.array([], dtype="<u4")) == b""
+    with pytest.raises(ValueError):
+        some.decode(np.array([1], dtype="<u4"))
+    with pytest.raises(IndexError):
+        some.decode(np.array([3], dtype="<u4"))
+
+
 @pytest.mark.parametrize("unit", ["a", "=", "é", "汉字", "ab", "\n", "the", "0"])
 def test_long_pieces(vocabulary, expected, unit):
     text = unit * 20_011
