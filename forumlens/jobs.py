@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.html import html_to_text, html_to_text_exact
 from forumlens.functions.text import remove_stop_words, tokenize
-from forumlens.operators import activity, answers as ans, approx, circles, communities, history, network, related, search
+from forumlens.operators import activity, answers as ans, approx, circles, communities, history, network, periods, related, search
 from forumlens.operators import spam, tag_reports, tags, text_features as tf, threads
 from forumlens.operators import users as us
 from forumlens.operators.votes import author_vote_record as _author_vote_record
 from forumlens.operators.votes import vote_type_counts as _vote_type_counts
 from forumlens.operators.votes import vote_type_daily_trend as _vote_type_daily_trend
+from forumlens.plans import question_risk as risk
 from forumlens.plans import reports as rp
 from forumlens.plans import tagger as tg
 from forumlens.plans.nightly import nightly_site_reports as _nightly
@@ -31,7 +32,7 @@ from forumlens.sources.tables import export_state, read_export
 from forumlens.schemas import SITE_TABLES
 from forumlens.sources.streams import read_table_stream
 from forumlens.streaming import jobs as sj
-from forumlens.workspace import run_database, run_path, shared_root
+from forumlens.workspace import checkpointed, run_database, run_path, shared_root
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -554,6 +555,35 @@ def reputation_at_answer(spark: SparkSession, base: str) -> DataFrame:
     return history.reputation_at_answer(_t(spark, base, "post_answers"), _t(spark, base, "site_users"))
 
 
+def open_questions_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """How many questions were waiting for a first answer in every hour."""
+    return periods.open_questions_hourly(_t(spark, base, "post_questions"), _t(spark, base, "post_answers"))
+
+
+def contributors_any_period(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Store a summary of each day's contributors in ``table`` and read from it how many each day, week, month and year had.
+
+    Without ``table`` the summaries go to a new database for this run.
+    """
+    daily = periods.daily_contributors(*[_t(spark, base, t) for t in ("post_questions", "post_answers", "post_comments")])
+    table = table or f"`{run_database(spark, 'daily_contributors')}`.daily_contributors"
+    return periods.contributors_in_periods(save_table(daily, table))
+
+
+def unanswered_question_risk(
+    spark: SparkSession, base: str, held_out_from: str = risk.HELD_OUT_FROM, models: str | None = None
+) -> DataFrame:
+    """Learn from questions before ``held_out_from`` which later ones are likely to stay without an answer.
+
+    The model is saved under ``models``, by default a new folder.
+    """
+    described = checkpointed(risk.described_questions(_t(spark, base, "post_questions"), _t(spark, base, "post_answers")))
+    later = risk.is_held_out(held_out_from)
+    model = risk.fit_risk(described.where(~later))
+    tg.save_model(model, models or run_path(spark, "question_risk"))
+    return risk.score_risk(model, described.where(later))
+
+
 def related_questions(spark: SparkSession, base: str) -> DataFrame:
     """For every question, the five others with the most similar titles."""
     return related.related_questions(_t(spark, base, "post_questions"))
