@@ -61,6 +61,18 @@ def test_related_questions_are_the_most_similar(spark, scale):
     assert share_found(related_questions(questions).collect(), plain_similarities(titles)) > 0.95
 
 
+def test_related_questions_leave_no_shuffled_data_behind(spark, monkeypatch):
+    """Several slices find what one finds, and none leaves the pairs that it compared on disk."""
+    questions = read_export(spark, data_dir("sf0.001"), "post_questions")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f.getName() for f in (disk.getAllFiles().apply(i) for i in range(disk.getAllFiles().size())) if "shuffle" in f.getName()}
+    before = shuffled()
+    whole = related_questions(questions)
+    assert shuffled() <= before
+    monkeypatch.setattr("forumlens.operators.related.SLICE", 20)
+    assert sorted(related_questions(questions).collect()) == sorted(whole.collect())
+
+
 def test_network_rank_solves_its_equation(spark):
     for scale in ("sf0.01", "odd"):
         links = jobs.network.answer_links(*[read_export(spark, data_dir(scale), t) for t in ("post_answers", "post_questions")])
