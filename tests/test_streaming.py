@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import answers as ans
 from forumlens.operators import users as us
-from forumlens.sources.streams import read_stream
+from forumlens.sources.streams import read_stream, read_table_stream
 from forumlens.streaming import jobs as sj
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
@@ -288,3 +289,11 @@ def test_rocksdb_is_only_a_default(spark):
             spark.conf.set(key, before)
         else:
             spark.conf.unset(key)
+
+
+def test_late_votes_keep_their_state_in_few_partitions(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    votes = read_table_stream(spark, data_dir("sf0.001"), "post_votes", 1)
+    sj.run_available(sj.start_late_votes_watermark(votes, f"{scratch}/out", f"{scratch}/cp", partitions=2))
+    stores = [name for name in os.listdir(f"{scratch}/cp/state/0") if name.isdigit()]
+    assert len(stores) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == before
