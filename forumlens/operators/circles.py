@@ -49,11 +49,12 @@ def core_numbers(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
     from_above = Window.partitionBy("user_id").orderBy(F.col("value").desc())
     falling = True
     while falling:
-        other = bounds.select(F.col("user_id").alias("other"), F.col("core").alias("value"))
+        # Merged, as a broadcast would send all users through the driver in every round.
+        other = bounds.select(F.col("user_id").alias("other"), F.col("core").alias("value")).hint("merge")
         counted = pairs.join(other, "other").groupBy("user_id", "value").agg(F.count(F.lit(1)).alias("n"))
         reached = counted.withColumn("reached", F.least("value", F.sum("n").over(from_above)))
         next_ = reached.groupBy("user_id").agg(F.max("reached").alias("next"))
-        lower = bounds.join(next_, "user_id").select("user_id", F.least("core", "next").alias("core"), (F.col("next") < F.col("core")).alias("fell"))
+        lower = bounds.join(next_.hint("merge"), "user_id").select("user_id", F.least("core", "next").alias("core"), (F.col("next") < F.col("core")).alias("fell"))
         bounds = stored(lower, "core_bounds")
         falling = not bounds.where("fell").isEmpty()
     return bounds.select("user_id", "core")

@@ -12,6 +12,7 @@ import pytest
 import forumlens.jobs as jobs
 from forumlens.functions.html import html_to_text
 from forumlens.functions.text import tokenize
+from forumlens.operators import circles
 from forumlens.operators.circles import answerer_circles
 from forumlens.operators.communities import communities
 from forumlens.operators.network import answer_links
@@ -165,3 +166,17 @@ def test_question_search(spark, scale):
         assert [s for s, _ in found[day]] == pytest.approx([s for s, _ in expected[:10]])
         scores = {i: s for s, i in expected}
         assert all(scores[i] == pytest.approx(s) for s, i in found[day])
+
+
+def test_circles_broadcast_no_users(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, name)
+
+    keep = circles.stored
+    monkeypatch.setattr(circles, "stored", stored)
+    found = answerer_circles(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "asker long, answerer long")).collect()
+    assert {tuple(r) for r in found} == {(1, 2, 1, 2), (2, 2, 1, 2), (3, 3, 1, 2), (4, 1, 0, 1)}
+    assert len(plans) > 1 and not any("BroadcastHashJoin" in plan for plan in plans)
