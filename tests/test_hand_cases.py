@@ -127,3 +127,12 @@ def test_answers_per_question_gives_zero_when_unanswered(spark):
     got = sorted(tuple(r) for r in ans.answers_per_question(a, q).collect())
     assert got == [(100, 3, 1), (101, 0, 0)]
     assert ans.answer_count_mismatch(a, q).count() == 0
+
+
+def test_spam_pairs_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(spam, "_TASK_PAIRS", 50)
+    votes = spark.createDataFrame([(7, 12)] * 20, "post_id long, vote_type_id int")
+    comments = spark.createDataFrame([(i, 7, 3) for i in range(10)], "id long, post_id long, user_id long")
+    pairs = spam.spam_post_commenters(votes, comments)
+    assert pairs.rdd.getNumPartitions() == 5
+    assert [tuple(r) for r in pairs.collect()] == [(7, 3)] * 200
