@@ -48,6 +48,7 @@ FOREST_SEED = 100
 FOLDS = 3
 FOLD_SEED = 7  # another than the split's, whose buckets the training rows share
 FOREST_PARTITION_BYTES = 16 * 1024 * 1024  # of stored posts for each partition that the forest reads
+BINNED_PARTITION_BYTES = 256 * 1024 * 1024  # of what the forest makes of such a partition
 
 
 def labelled_posts(posts: DataFrame) -> DataFrame:
@@ -182,6 +183,12 @@ def fit_taggers(
         ).fit(labelled)
         # Classifiers make several passes over their input; the feature vectors
         # are kept rather than recomputed on every pass.
+        # A forest turns every post into one 4-byte number per term of the vocabulary, whether the post has
+        # the term or not.  Many posts need more partitions for that than for their tokens.
+        words, weights = feature_model.stages
+        wanted = -(-weights.numDocs * len(words.vocabulary) * 4 // BINNED_PARTITION_BYTES)
+        if wanted > parts:
+            labelled = labelled.repartition(wanted).sortWithinPartitions("filtered", "label")
         features = feature_model.transform(labelled).select("features", "label").persist(
             StorageLevel.MEMORY_AND_DISK
         )

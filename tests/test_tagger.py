@@ -121,3 +121,19 @@ def test_label_index_matches_string_indexer_and_decodes_back(spark):
         indexer.transform(train)
     )
     assert decoded.where(F.col("back") != F.col("tags")).count() == 0
+
+
+def test_classifiers_read_partitions_sized_by_posts_and_vocabulary(spark, scratch, monkeypatch):
+    class Reader:
+        """Stands in for a classifier and notes how its input is divided."""
+
+        def fit(self, features):
+            self.rows = features.rdd.glom().map(len).collect()
+            return self
+
+    monkeypatch.setattr(tg, "BINNED_PARTITION_BYTES", 100)
+    posts = spark.createDataFrame([("alpha beta gamma delta epsilon", "x")] * 100, "post string, tags string")
+    posts.write.parquet(scratch)
+    reader = Reader()
+    tg.fit_taggers(spark.read.parquet(scratch), [reader], min_df=1)
+    assert len(reader.rows) == 100 * 5 * 4 // 100 and sum(reader.rows) == 100 and max(reader.rows) < 40
