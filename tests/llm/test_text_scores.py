@@ -92,6 +92,14 @@ def test_classifiers_on_texts_that_they_never_saw(spark, labelled, kind):
     assert odd.limit(0).select(score(odd, model)).count() == 0
 
 
+def test_word_pairs_count_every_different_word_before_them(spark):
+    rows = [(f"w{i} so it", i % 2) for i in range(200)] * 2 + [("so it", 1), ("so it so it", 1)]
+    pairs = toxicity._counted_pairs(spark.createDataFrame(rows, "text string, label int"))
+    most = pairs.groupBy("label").agg(F.max("n")).collect()
+    # In class 1 a text's start and "it" stand before the pair too.
+    assert {tuple(r) for r in most} == {(0, 100), (1, 102)}
+
+
 def test_classifiers_without_labels_are_undecided(spark, labelled):
     none = labelled.select("doc_id", "label").limit(0)
     docs = labelled.drop("label")
