@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 import forumlens.jobs as jobs
 from forumlens.functions.html import html_to_text
@@ -147,6 +148,19 @@ def test_phrases_of_any_length_and_ranking(spark, scratch):
         assert [s for s, _ in found[key]] == pytest.approx([s for s, _ in expected])
 
 
+def test_index_reads_every_text_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def tokens(i):
+        read.add(1)
+        return ["a", "b", "a"][: i % 4]
+
+    build_index(spark.range(40).select(F.col("id").alias("question_id"), tokens("id").alias("tokens")), scratch)
+    assert read.value == 40
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/size").collect()] == [(40, 1.5)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_question_search(spark, scale):
     questions = read_export(spark, data_dir(scale), "post_questions")
